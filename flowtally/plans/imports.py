@@ -51,7 +51,13 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
     failed = run.new_candidates.where(F.col("fail_reason").isNotNull())
     new_ledger = run.ledger
     if new_ledger.isEmpty():
-        return RunResult(run, None, failed)
+        if extra_outputs is None:
+            return RunResult(run, None, failed)
+        # Nothing counted, but the per-run reports still belong to this batch.
+        outputs = store.state_outputs()
+        outputs.update(extra_outputs(run, store))
+        commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
+        return RunResult(run, commit, failed)
     outputs = {
         "flows": merge_state(store.flows(), run.rollup),
         "ledger": prior_ledger.unionByName(new_ledger.select(*LEDGER_SCHEMA.fieldNames())),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.ipv4 import ipv4_to_long, long_to_ipv4
 from flowtally.functions.timecols import utc_date
-from flowtally.operators import lookups, timeline, traffic
+from flowtally.operators import graph, lookups, models, timeline, traffic
 from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
 from flowtally.operators.prefix import address_hostname, flow_addresses, ip_range_join
@@ -357,3 +357,54 @@ def late_deliveries(spark: SparkSession, folder: str, threshold_s: int = 3600) -
 def window_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     run = _deployment(spark, folder).run
     return timeline.window_volume_anomalies(timeline.window_volume_series(run.ledger, run.rollup))
+
+
+# -- graph ---------------------------------------------------------------------------
+
+def communication_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the undirected who-talks-to-whom graph."""
+    return graph.connected_components(_deployment(spark, folder).flows)
+
+
+def host_traffic_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted PageRank of every flow address."""
+    return graph.pagerank(_deployment(spark, folder).flows)
+
+
+def lateral_hops(spark: SparkSession, folder: str, start: list[str] | None = None, k: int = 3) -> DataFrame:
+    """Addresses reachable within ``k`` directed hops from ``start``.
+
+    ``start`` defaults to the five sources sending the most traffic.
+    """
+    flows = _deployment(spark, folder).flows
+    if start is None:
+        top = traffic.source_fanout(flows).orderBy(F.col("total_volume").desc(), F.col("src").asc()).limit(5)
+        start_ints = [r[0] for r in top.select(ipv4_to_long(F.col("src"))).collect()]
+    else:
+        start_ints = [r[0] for r in spark.createDataFrame([(s,) for s in start], "src string").select(
+            ipv4_to_long(F.col("src"))).collect() if r[0] is not None]
+    return graph.reachable_within(flows, start_ints, k)
+
+
+# -- learned ---------------------------------------------------------------------------
+
+def application_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted application of each held-out flow row."""
+    return models.application_classifier(_deployment(spark, folder).flows)
+
+
+def traffic_profile_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Source hosts clustered by application mix and traffic size."""
+    d = _deployment(spark, folder)
+    return models.traffic_profile_clusters(d.flows, d.hosts, k)
+
+
+def flow_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust anomaly score of each imported window against its hour of day."""
+    run = _deployment(spark, folder).run
+    return models.flow_anomaly_scores(run.rollup, run.ledger)
+
+
+def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day hourly volume forecast per application."""
+    return models.hourly_volume_forecast(_deployment(spark, folder).run.rollup)

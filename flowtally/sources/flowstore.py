@@ -111,6 +111,16 @@ class FlowStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(commit.outputs[name])
 
+    def state_outputs(self) -> dict[str, DataFrame | str]:
+        """The current flows and ledger, as paths to carry forward (or empty tables)."""
+        commit = self.latest()
+        if commit is None:
+            return {
+                "flows": self.spark.createDataFrame([], STATE_SCHEMA),
+                "ledger": self.spark.createDataFrame([], LEDGER_SCHEMA),
+            }
+        return {"flows": commit.outputs["flows"], "ledger": commit.outputs["ledger"]}
+
     def flows(self) -> DataFrame:
         """The committed flow state (running totals per flow key)."""
         return self._read(self.latest(), "flows", STATE_SCHEMA).select(*STATE_COLUMNS)
@@ -131,19 +141,24 @@ class FlowStore:
 
     # -- writing -----------------------------------------------------------------
 
-    def commit(self, outputs: dict[str, DataFrame], batch_id: int | None = None,
+    def commit(self, outputs: dict[str, DataFrame | str], batch_id: int | None = None,
                interrupt_after: str | None = None) -> Commit:
         """Write ``outputs`` to fresh folders, then record them as the next version.
 
         ``outputs`` must include ``flows`` and ``ledger``, the full new state;
-        other names are per-run outputs kept for history. ``interrupt_after``
-        names an output after whose write the run stops without committing.
+        other names are per-run outputs kept for history. A value may be the
+        path of an already committed folder, which is carried forward as is.
+        ``interrupt_after`` names an output after whose write the run stops
+        without committing.
         """
         previous = self.latest()
         version = (previous.version if previous else 0) + 1
         run_id = uuid.uuid4().hex
         written: dict[str, str] = {}
         for name, df in outputs.items():
+            if isinstance(df, str):
+                written[name] = df
+                continue
             path = f"{self.root}/{name}/v={version:06d}-{run_id}"
             df.write.mode("errorifexists").parquet(path)
             written[name] = path
