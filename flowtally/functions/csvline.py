@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: an optional leading comma, then either a quoted field
-# (quotes doubled inside) that ends at a comma or the end of the line, or a
-# run of non-comma characters.
-_FIELD_PATTERN = r'(?:\A|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field per match: its leading comma, then either a quoted field (quotes
+# doubled inside) that ends at a comma or the end of the line, or a run of
+# non-comma characters. The line gets a leading comma so that every match
+# consumes at least its separator and no field is skipped after an empty one.
+_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 
 
 def _unquote(field: Column, empty_as_null: bool) -> Column:
@@ -43,7 +44,7 @@ def csv_fields(line: Column, empty_as_null: bool = True) -> Column:
     as empty strings (``empty_as_null=False``).
     """
     plain = F.split(line, ",", -1)
-    quoted = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
     raw = F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
     return F.transform(raw, lambda field: _unquote(field, empty_as_null))
 

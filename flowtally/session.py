@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "flowtally",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Create or get a session with UTC time, AQE and no web UI.
 
     On a cluster leave ``master`` unset and let spark-submit choose it; size
@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "flowtally",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -42,9 +44,7 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system path set by the deployment.
     Only a local-mode session without the setting gets a fresh local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(_app(spark))
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -52,11 +52,18 @@ def work_root(spark: SparkSession) -> str:
             f"Set {CHECKPOINT_CONF} to a shared folder; jobs keep state and checkpoints there."
         )
     root = tempfile.mkdtemp(prefix="flowtally-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    _LOCAL_ROOTS[_app(spark)] = root
     return root
 
 
+# Work folders made for local sessions that were started without the setting.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def _app(spark: SparkSession) -> str:
+    return spark.sparkContext.applicationId
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder under the work root."""
     current = spark.sparkContext.getCheckpointDir()
