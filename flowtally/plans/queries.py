@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.ipv4 import ipv4_to_long, long_to_ipv4
 from flowtally.functions.timecols import utc_date
-from flowtally.operators import graph, lookups, models, timeline, traffic
+from flowtally.operators import graph, lookups, models, sketches, timeline, traffic
 from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
 from flowtally.operators.prefix import address_hostname, flow_addresses, ip_range_join
@@ -408,3 +408,12 @@ def flow_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day hourly volume forecast per application."""
     return models.hourly_volume_forecast(_deployment(spark, folder).run.rollup)
+
+
+def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources sending at least 1% of traffic, from a bounded-memory summary of kept rows."""
+    run = _deployment(spark, folder).run
+    kept = run.checked.where(F.col("reason").isNull()).join(
+        run.per_file(run.counted.select("file_id")), "file_id", "left_semi"
+    )
+    return sketches.top_talkers(kept)
