@@ -106,7 +106,11 @@ class TapImport:
 
     @cached_property
     def file_groups(self) -> DataFrame:
-        """Partial sums per (file, reason, flow key); dropped lines keep no key."""
+        """Partial sums per (file, reason, flow key) for kept lines; one group per dropped line.
+
+        Dropped lines keep only their line number, so the same aggregate also
+        yields the quarantine table without a second pass over the lines.
+        """
         kept = F.col("reason").isNull()
 
         def kept_only(column):
@@ -115,6 +119,7 @@ class TapImport:
         grouped = self.checked.select(
             "file_id",
             "reason",
+            F.when(~kept, F.col("line_no")).alias("line_no"),
             kept_only(F.col("src")).alias("src"),
             kept_only(F.col("dst")).alias("dst"),
             kept_only(F.col("application")).alias("application"),
@@ -122,7 +127,7 @@ class TapImport:
             F.col("total_value").alias("total_volume"),
             F.col("d2s_value").alias("dst_to_src"),
             F.col("s2d_value").alias("src_to_dst"),
-        ).groupBy("file_id", "reason", *FLOW_KEY).agg(
+        ).groupBy("file_id", "reason", "line_no", *FLOW_KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             *[F.try_sum(v).alias(v) for v in VOLUMES],
         )
@@ -131,6 +136,11 @@ class TapImport:
             return grouped.checkpoint()
         return grouped
 
+    @cached_property
+    def rejected_lines(self) -> DataFrame:
+        """``file_id, line_no, reason`` of every dropped line of the scanned files."""
+        return self.file_groups.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
+
     @cached_property
     def file_checks(self) -> DataFrame:
         """Per scanned file: line counts, rollup size, long rows and port overflow."""

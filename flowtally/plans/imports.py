@@ -61,7 +61,7 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
     outputs = {
         "flows": merge_state(store.flows(), run.rollup),
         "ledger": prior_ledger.unionByName(new_ledger.select(*LEDGER_SCHEMA.fieldNames())),
-        "quarantine": run.checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+        "quarantine": run.rejected_lines.select(*QUARANTINE_COLUMNS),
         "failed": failed.select("file_id", "file_name", "file_token", "arrived_at", "fail_reason"),
     }
     if extra_outputs is not None:

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowtally.schema import STATE_COLUMNS
@@ -85,6 +84,20 @@ class FlowStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
+        self._records: list | None = None
+
+    def _commit_records(self) -> list:
+        """Commit records, read once and refreshed after each commit of this writer."""
+        if self._records is None:
+            self._records = [
+                Commit(r["version"], r["run_id"], r["batch_id"], dict(r["outputs"]))
+                for r in self.commits().collect()
+            ]
+        return self._records
+
+    def refresh(self) -> None:
+        """Forget cached commit records (another writer may have committed)."""
+        self._records = None
 
     # -- reading -----------------------------------------------------------------
 
@@ -98,13 +111,11 @@ class FlowStore:
             raise
 
     def latest(self) -> Commit | None:
-        row = self.commits().orderBy(F.col("version").desc()).first()
-        if row is None:
-            return None
-        return Commit(row["version"], row["run_id"], row["batch_id"], dict(row["outputs"]))
+        records = self._commit_records()
+        return max(records, key=lambda c: c.version) if records else None
 
     def has_batch(self, batch_id: int) -> bool:
-        return not self.commits().where(F.col("batch_id") == batch_id).isEmpty()
+        return any(c.batch_id == batch_id for c in self._commit_records())
 
     def _read(self, commit: Commit | None, name: str, schema: T.StructType) -> DataFrame:
         if commit is None or name not in commit.outputs:
@@ -131,10 +142,7 @@ class FlowStore:
 
     def output_history(self, name: str) -> DataFrame | None:
         """Union of a per-run output over all committed versions, or None if never written."""
-        paths = [
-            row["outputs"][name]
-            for row in self.commits().where(F.col("outputs").getItem(name).isNotNull()).collect()
-        ]
+        paths = [c.outputs[name] for c in self._commit_records() if name in c.outputs]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -168,4 +176,6 @@ class FlowStore:
             [(version, run_id, batch_id, datetime.now(timezone.utc), written)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self.log)
-        return Commit(version, run_id, batch_id, written)
+        commit = Commit(version, run_id, batch_id, written)
+        self._commit_records().append(commit)
+        return commit
