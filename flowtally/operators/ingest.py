@@ -190,7 +190,12 @@ class TapImport:
         first = clean.groupBy("file_token").agg(
             F.min(F.struct("arrived_at", "file_id")).getField("file_id").alias("file_id")
         )
-        return clean.join(first, ["file_token", "file_id"])
+        counted = clean.join(first, ["file_token", "file_id"])
+        if self.materialize:
+            # One row per counted delivery; stored once so the ledger, the
+            # rollups and the emptiness check do not re-derive the verdicts.
+            return counted.checkpoint()
+        return counted
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -36,18 +36,23 @@ class RunResult:
 def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
                incoming: str = DEFAULT_INCOMING, batch_id: int | None = None,
                interrupt_after: str | None = None,
-               extra_outputs=None) -> RunResult:
+               extra_outputs=None, prepared: TapImport | None = None) -> RunResult:
     """Import the given deliveries into ``store`` as one committed version.
 
     ``extra_outputs`` is an optional function ``(run, store) -> dict`` of
     further per-run DataFrames to commit alongside (used by the streaming
-    reports). Nothing is committed when no delivery counts.
+    reports). Nothing is committed when no delivery counts. ``prepared`` is
+    an already built run over the same deliveries, usable when the store is
+    still empty (its prior ledger is then empty too).
     """
     if batch_id is not None and store.has_batch(batch_id):
         run = TapImport(tap_files.limit(0), tap_lines, incoming, prior_ledger=store.ledger())
         return RunResult(run, None, run.verdicts.where("fail_reason IS NOT NULL"))
     prior_ledger = store.ledger()
-    run = TapImport(tap_files, tap_lines, incoming, prior_ledger=prior_ledger, materialize=True)
+    if prepared is not None and store.latest() is None:
+        run = prepared
+    else:
+        run = TapImport(tap_files, tap_lines, incoming, prior_ledger=prior_ledger, materialize=True)
     failed = run.new_candidates.where(F.col("fail_reason").isNotNull())
     new_ledger = run.ledger
     if new_ledger.isEmpty():
@@ -90,7 +95,7 @@ def import_flows(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOM
     """
     d = FlowDeployment.shared(spark, folder, incoming)
     store = FlowStore(spark, state_root or fresh_folder(spark, "flow-state"))
-    import_run(store, d.tap_files, d.tap_lines, incoming)
+    import_run(store, d.tap_files, d.tap_lines, incoming, prepared=d.run)
     return store.flows()
 
 
@@ -112,7 +117,7 @@ def flow_state_upsert(spark: SparkSession, folder: str, cutoff: datetime | None
     cutoff = cutoff or arrival_midpoint(d.tap_files)
     store = FlowStore(spark, fresh_folder(spark, "flow-state"))
     before = F.col("arrived_at") < F.lit(cutoff)
-    import_run(store, d.tap_files.where(before), d.tap_lines, incoming)
+    import_run(store, d.tap_files.where(before), d.tap_lines, incoming, prepared=d.run_before(cutoff))
     import_run(store, d.tap_files.where(~before), d.tap_lines, incoming)
     return store.flows()
 

@@ -164,10 +164,12 @@ host_versions AS (
   SELECT file_id, arrived_at, list_position(names, 'address') AS pa, list_position(names, 'hostname') AS ph
   FROM lookup_heads WHERE kind = 'hosts' AND list_contains(names, 'address') AND list_contains(names, 'hostname')
 ),
-current_hosts_file AS (SELECT * FROM host_versions ORDER BY arrived_at DESC, file_id DESC LIMIT 1),
+host_ranked AS (
+  SELECT *, row_number() OVER (ORDER BY arrived_at DESC, file_id DESC) AS recency FROM host_versions
+),
 host_lines AS (
   SELECT l.file_id, l.line_no, fl[v.pa] AS raw_address, fl[v.ph] AS raw_hostname
-  FROM (SELECT *, {_fields('line')} AS fl FROM lookup_lines) l JOIN current_hosts_file v ON l.file_id = v.file_id
+  FROM (SELECT *, {_fields('line')} AS fl FROM lookup_lines) l JOIN host_versions v ON l.file_id = v.file_id
 ),
 host_trim AS (
   SELECT *, {_utrim('raw_address')} AS address, {_utrim('raw_hostname')} AS hostname FROM host_lines
@@ -189,18 +191,27 @@ host_parse AS (
     END AS plen
   FROM host_parts
 ),
-host_rows AS (
+host_rows_all AS (
   SELECT file_id, line_no, raw_address, raw_hostname, address, hostname,
     CASE WHEN raw_address IS NULL OR raw_hostname IS NULL OR address = '' OR hostname = '' THEN 'missing'
          WHEN addr IS NULL OR plen IS NULL THEN 'bad_address' END AS reason,
     CAST(CASE WHEN addr IS NOT NULL THEN plen END AS INTEGER) AS prefix_len, addr
   FROM host_parse
 ),
-hosts AS (
-  SELECT address, hostname, addr - (addr % (CAST(1 AS BIGINT) << (32 - prefix_len))) AS start_int,
+hosts_all AS (
+  SELECT file_id, address, hostname, addr - (addr % (CAST(1 AS BIGINT) << (32 - prefix_len))) AS start_int,
     addr - (addr % (CAST(1 AS BIGINT) << (32 - prefix_len))) + (CAST(1 AS BIGINT) << (32 - prefix_len)) - 1 AS end_int,
     prefix_len
-  FROM host_rows WHERE reason IS NULL
+  FROM host_rows_all WHERE reason IS NULL
+),
+host_rows AS (SELECT * FROM host_rows_all WHERE file_id = (SELECT file_id FROM host_ranked WHERE recency = 1)),
+hosts AS (
+  SELECT address, hostname, start_int, end_int, prefix_len FROM hosts_all
+  WHERE file_id = (SELECT file_id FROM host_ranked WHERE recency = 1)
+),
+old_hosts AS (
+  SELECT address, hostname, start_int, end_int, prefix_len FROM hosts_all
+  WHERE file_id = (SELECT file_id FROM host_ranked WHERE recency = 2)
 ),
 dest_versions AS (
   SELECT file_id, arrived_at, list_position(names, 'destination address') AS pa,
@@ -226,6 +237,13 @@ dest_ok AS (
 dest_map AS (
   SELECT dest_address, dest_port, app_name FROM dest_kept
   WHERE file_id = (SELECT file_id FROM dest_ok ORDER BY arrived_at DESC, file_id DESC LIMIT 1)
+),
+dest_stats AS (
+  SELECT v.file_id, v.pa IS NOT NULL AND v.pp IS NOT NULL AND v.pn IS NOT NULL AS has_headers,
+    (SELECT count(*) FROM dest_kept k WHERE k.file_id = v.file_id) AS kept,
+    EXISTS (SELECT 1 FROM dest_kept k WHERE k.file_id = v.file_id
+            GROUP BY k.dest_address, k.dest_port HAVING count(*) > 1) AS repeated
+  FROM dest_versions v
 )
 """
 
@@ -378,6 +396,292 @@ FROM enriched GROUP BY ALL
 """
 
 
+
+def _text(col: str) -> str:
+    return (
+        f"CAST({col} // 16777216 AS VARCHAR) || '.' || CAST(({col} // 65536) % 256 AS VARCHAR) || '.' || "
+        f"CAST(({col} // 256) % 256 AS VARCHAR) || '.' || CAST({col} % 256 AS VARCHAR)"
+    )
+
+
+# Arrival midpoint of all deliveries, in epoch microseconds, rounded down.
+MIDPOINT_US = (
+    "(SELECT lo + (hi - lo) // 2 FROM (SELECT min(epoch_us(arrived_at)) AS lo, max(epoch_us(arrived_at)) AS hi "
+    "FROM tap_files))"
+)
+
+_CHAIN_NAMES = ["files", "windows", "named", "manifest", "audit", "bind", "scan", "checked", "kept",
+                "file_checks", "verdicts", "ledger", "rollup", "flows"]
+
+
+def _chain_before_midpoint() -> str:
+    """The import chain over deliveries that arrived before the midpoint, names prefixed ``b_``."""
+    import re
+
+    text = IMPORT_CTES
+    for name in _CHAIN_NAMES:
+        text = re.sub(rf"\b{name}\b(?= AS \(|\s| k | g |\))", f"b_{name}", text)
+    text = re.sub(r"\bFROM (files|windows|named|manifest|audit|bind|scan|checked|kept|file_checks|verdicts|ledger|rollup)\b",
+                  r"FROM b_\1", text)
+    text = re.sub(r"\bJOIN (audit|bind|file_checks|ledger)\b", r"JOIN b_\1", text)
+    text = text.replace("FROM tap_files", f"FROM (SELECT * FROM tap_files WHERE epoch_us(arrived_at) < {MIDPOINT_US})")
+    return text
+
+
+IP_RANGE_JOIN = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + f"""
+SELECT a.address_int, {_text('a.address_int')} AS address_text, h.address AS block_address, h.hostname,
+  h.start_int, h.end_int, h.prefix_len
+FROM addresses a JOIN hosts h ON a.address_int BETWEEN h.start_int AND h.end_int
+"""
+
+HOST_BLOCK_CONFLICTS = _with(IMPORT_CTES, LOOKUP_CTES) + """
+SELECT start_int, prefix_len, list_sort(list(DISTINCT hostname)) AS hostnames, min(hostname) AS winner,
+  count(*) AS rows
+FROM hosts GROUP BY start_int, prefix_len HAVING count(DISTINCT hostname) >= 2
+"""
+
+LOOKUP_LOAD_AUDIT = _with(IMPORT_CTES, LOOKUP_CTES) + """
+, statuses AS (
+  SELECT f.file_id, f.kind, f.arrived_at,
+    CASE WHEN f.kind = 'hosts' THEN hv.file_id IS NOT NULL ELSE ds.has_headers AND NOT ds.repeated END AS loads,
+    CASE WHEN f.kind = 'hosts' THEN CASE WHEN hv.file_id IS NULL THEN 'missing_header' END
+         ELSE CASE WHEN NOT ds.has_headers THEN 'missing_header' WHEN ds.repeated THEN 'repeated_key' END END AS reason,
+    CASE WHEN f.kind = 'hosts' THEN CASE WHEN hv.file_id IS NOT NULL THEN
+           (SELECT count(*) FROM hosts_all h WHERE h.file_id = f.file_id) END
+         ELSE CASE WHEN ds.has_headers AND NOT ds.repeated THEN ds.kept END END AS rows_loaded
+  FROM lookup_files f LEFT JOIN host_versions hv ON f.file_id = hv.file_id
+  LEFT JOIN dest_stats ds ON f.file_id = ds.file_id
+)
+SELECT file_id, kind, arrived_at, loads, reason, rows_loaded,
+  COALESCE(loads AND row_number() OVER (PARTITION BY kind, loads ORDER BY arrived_at DESC, file_id DESC) = 1, false)
+    AS current
+FROM statuses
+""".replace("WITH ", "WITH ", 1)
+
+UNLABELLED_ADDRESSES = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + f"""
+SELECT a.address_int, {_text('a.address_int')} AS address_text,
+  COALESCE((SELECT sum(total_volume) FROM flows f WHERE f.src_int = a.address_int), 0) AS sent_volume,
+  COALESCE((SELECT sum(total_volume) FROM flows f WHERE f.dst_int = a.address_int), 0) AS received_volume,
+  (SELECT count(*) FROM flows f WHERE f.src_int = a.address_int OR f.dst_int = a.address_int) AS flows
+FROM addresses a LEFT JOIN labels l ON a.address_int = l.address_int
+WHERE l.hostname IS NULL
+"""
+
+HOST_LABEL_CHANGES = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + f"""
+, old_labels AS (
+  SELECT address_int, hostname FROM (
+    SELECT a.address_int, h.hostname,
+      row_number() OVER (PARTITION BY a.address_int ORDER BY h.prefix_len DESC, h.hostname) AS rn
+    FROM addresses a JOIN old_hosts h ON a.address_int BETWEEN h.start_int AND h.end_int)
+  WHERE rn = 1
+)
+SELECT a.address_int, {_text('a.address_int')} AS address_text, o.hostname AS old_hostname,
+  n.hostname AS new_hostname
+FROM addresses a LEFT JOIN old_labels o ON a.address_int = o.address_int
+LEFT JOIN labels n ON a.address_int = n.address_int
+WHERE (SELECT count(*) FROM host_ranked) >= 2 AND o.hostname IS DISTINCT FROM n.hostname
+"""
+
+ENRICHED_CTE = "enriched AS (" + ENRICHED_FLOWS[len("WITH "):].split("\nSELECT f.src AS")[0]
+
+UNMAPPED_DESTINATIONS = "WITH enriched AS (" + ENRICHED_FLOWS + """)
+SELECT row_number() OVER (ORDER BY total_volume DESC, dst, dport) AS rank, dst, dport, total_volume, flows,
+  applications
+FROM (SELECT "Destination Address" AS dst, "Destination Port" AS dport, sum("Total Volume") AS total_volume,
+        count(*) AS flows, list_sort(list(DISTINCT "Application")) AS applications
+      FROM enriched WHERE "DestinationAppNameFromAddressandPort" IS NULL GROUP BY 1, 2)
+"""
+
+TOP_SOURCE_HOSTS = "WITH enriched AS (" + ENRICHED_FLOWS + """)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY total_volume DESC, hostname ASC NULLS LAST) AS rank, hostname, total_volume,
+    flows, sources
+  FROM (SELECT "MatchedSourceHostname" AS hostname, sum("Total Volume") AS total_volume, count(*) AS flows,
+          count(DISTINCT "Source Address") AS sources FROM enriched GROUP BY 1))
+WHERE rank <= 20
+"""
+
+APPLICATION_PORT_PROFILE = _with(IMPORT_CTES) + """
+SELECT application, dport, total_volume, flows,
+  CAST(total_volume AS DOUBLE) / NULLIF(sum(total_volume) OVER (PARTITION BY application), 0) AS share,
+  CAST(row_number() OVER (PARTITION BY application ORDER BY total_volume DESC, dport) AS INTEGER) AS port_rank
+FROM (SELECT application, dport, sum(total_volume) AS total_volume, count(*) AS flows FROM flows GROUP BY ALL)
+"""
+
+IPV4_TO_INTEGER = _with(IMPORT_CTES) + f"""
+SELECT address, {_ipv4_value('address')} AS value
+FROM (SELECT src AS address FROM scan UNION SELECT dst FROM scan) WHERE address IS NOT NULL
+"""
+
+SERIES_CTE = """
+series AS (
+  SELECT g.file_token, g.start_ts, g.end_ts,
+    COALESCE(sum(r.total_volume), 0) AS total_volume, count(r.file_token) AS flows
+  FROM ledger g LEFT JOIN rollup r ON g.file_token = r.file_token
+  GROUP BY g.file_token, g.start_ts, g.end_ts
+)
+"""
+
+BUSIEST_WINDOWS = _with(IMPORT_CTES, SERIES_CTE) + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_volume DESC, file_token) AS INTEGER) AS rank, file_token, start_ts,
+    total_volume, flows FROM series)
+WHERE rank <= 10
+"""
+
+WINDOW_VOLUME_ANOMALIES = _with(IMPORT_CTES, SERIES_CTE) + """
+SELECT file_token, start_ts, total_volume, baseline_mean, baseline_std,
+  (total_volume - baseline_mean) / baseline_std AS z
+FROM (
+  SELECT *, count(*) OVER w AS n, avg(total_volume) OVER w AS baseline_mean,
+    stddev_pop(total_volume) OVER w AS baseline_std
+  FROM series
+  WINDOW w AS (ORDER BY start_ts, file_token ROWS BETWEEN 96 PRECEDING AND 1 PRECEDING))
+WHERE n >= 96 AND baseline_std <> 0 AND (total_volume - baseline_mean) / baseline_std > 3
+"""
+
+FIRSTS_CTE = """
+firsts AS (
+  SELECT src, dst, application, dport, file_token AS first_seen, start_ts AS first_seen_ts, windows FROM (
+    SELECT *, row_number() OVER (PARTITION BY src, dst, application, dport ORDER BY start_ts, end_ts, file_token) AS rn,
+      count(DISTINCT file_token) OVER (PARTITION BY src, dst, application, dport) AS windows
+    FROM rollup)
+  WHERE rn = 1
+)
+"""
+
+FLOW_FIRST_LAST_SEEN = _with(IMPORT_CTES, FIRSTS_CTE) + """
+SELECT f.src, f.dst, f.application, f.dport, x.first_seen, x.first_seen_ts, f.last_seen, f.last_seen_ts, x.windows
+FROM flows f JOIN firsts x ON f.src = x.src AND f.dst = x.dst AND f.application = x.application AND f.dport = x.dport
+"""
+
+NEW_FLOWS_PER_WINDOW = _with(IMPORT_CTES, FIRSTS_CTE) + """
+SELECT g.file_token, g.start_ts,
+  (SELECT count(*) FROM firsts x WHERE x.first_seen = g.file_token) AS new_flows,
+  (SELECT count(*) FROM rollup r WHERE r.file_token = g.file_token) AS flows
+FROM ledger g
+"""
+
+DORMANT_FLOWS = _with(IMPORT_CTES) + """
+SELECT src, dst, application, dport, last_seen, total_volume,
+  CAST(floor((epoch_us((SELECT max(end_ts) FROM ledger)) - epoch_us(last_seen_ts)) / 86400000000) AS INTEGER)
+    AS idle_days
+FROM flows WHERE last_seen_ts < (SELECT max(end_ts) FROM ledger) - INTERVAL 30 DAY
+"""
+
+LATE_DELIVERIES = _with(IMPORT_CTES) + """
+SELECT file_id, file_token, end_ts, arrived_at, lateness_s, out_of_order FROM (
+  SELECT file_id, file_token, end_ts, arrived_at,
+    CAST(floor((epoch_us(arrived_at) - epoch_us(end_ts)) / 1000000) AS BIGINT) AS lateness_s,
+    COALESCE(max(end_ts) OVER (ORDER BY arrived_at, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > end_ts,
+             false) AS out_of_order
+  FROM ledger)
+WHERE lateness_s > 3600 OR out_of_order
+"""
+
+OVERLAPPING_WINDOWS = _with(IMPORT_CTES) + """
+SELECT a.file_token AS token_a, b.file_token AS token_b,
+  CAST(date_diff('minute', greatest(a.start_ts, b.start_ts), least(a.end_ts, b.end_ts)) AS INTEGER) AS overlap_minutes
+FROM ledger a JOIN ledger b ON a.file_token < b.file_token AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts
+"""
+
+WINDOW_COVERAGE_GAPS = _with(IMPORT_CTES) + """
+, days AS (
+  SELECT unnest(generate_series(CAST(min(start_ts) AS DATE), CAST(max(start_ts) AS DATE), INTERVAL 1 DAY)) AS d
+  FROM ledger
+),
+slots AS (
+  SELECT CAST(d AS DATE) AS day, CAST(d AS TIMESTAMP) + to_minutes(CAST(i * 15 AS BIGINT)) AS slot
+  FROM days, range(96) t(i)
+),
+marked AS (
+  SELECT day, slot, EXISTS (SELECT 1 FROM ledger g WHERE g.start_ts <= slot AND g.end_ts >= slot + INTERVAL 15 MINUTE)
+    AS covered
+  FROM slots
+)
+SELECT day, CAST(count(*) FILTER (WHERE covered) AS INTEGER) AS covered,
+  CAST(96 - count(*) FILTER (WHERE covered) AS INTEGER) AS missing,
+  min(slot) FILTER (WHERE NOT covered) AS first_missing
+FROM marked GROUP BY day
+"""
+
+DUPLICATE_TOKEN_DELIVERIES = _with(IMPORT_CTES) + """
+SELECT m.file_token, count(*) AS deliveries, min(g.file_id) AS counted_file_id,
+  list_sort(list(m.file_id) FILTER (WHERE g.file_id IS NULL OR m.file_id <> g.file_id)) AS ignored_file_ids,
+  list_sort(list(DISTINCT m.file_name)) AS names
+FROM manifest m LEFT JOIN ledger g ON m.file_token = g.file_token
+WHERE m.valid
+GROUP BY m.file_token HAVING count(*) >= 2
+"""
+
+PENDING_WINDOWS = "WITH " + _chain_before_midpoint().strip() + ",\n" + IMPORT_CTES.strip() + f"""
+SELECT row_number() OVER (ORDER BY start_ts, file_token, file_id) AS position, file_id, file_name, file_token,
+  start_ts, end_ts
+FROM manifest
+WHERE valid AND epoch_us(arrived_at) >= {MIDPOINT_US}
+  AND file_token NOT IN (SELECT file_token FROM b_ledger)
+"""
+
+FLOW_CHANGES_AFTER_CUTOFF = "WITH " + _chain_before_midpoint().strip() + ",\n" + IMPORT_CTES.strip() + """
+SELECT a.src, a.dst, a.application, a.dport, b.src IS NULL AS is_new,
+  a.total_volume - COALESCE(b.total_volume, 0) AS delta_total,
+  a.dst_to_src - COALESCE(b.dst_to_src, 0) AS delta_dst_to_src,
+  a.src_to_dst - COALESCE(b.src_to_dst, 0) AS delta_src_to_dst,
+  b.last_seen AS old_last_seen, a.last_seen AS new_last_seen
+FROM flows a LEFT JOIN b_flows b
+  ON a.src = b.src AND a.dst = b.dst AND a.application = b.application AND a.dport = b.dport
+WHERE b.src IS NULL OR a.total_volume <> b.total_volume OR a.dst_to_src <> b.dst_to_src
+  OR a.src_to_dst <> b.src_to_dst OR a.last_seen <> b.last_seen
+"""
+
+INGEST_RUN_SUMMARY = _with(IMPORT_CTES) + """
+, per_file AS (
+  SELECT t.file_id, strftime(t.arrived_at AT TIME ZONE 'UTC', '%Y-%m') AS run_month,
+    COALESCE(m.valid, false) AS valid, v.fail_reason,
+    (SELECT strftime(g.arrived_at AT TIME ZONE 'UTC', '%Y-%m') FROM ledger g WHERE g.file_token = m.file_token)
+      AS counted_month,
+    EXISTS (SELECT 1 FROM ledger g WHERE g.file_id = t.file_id) AS is_counted,
+    (SELECT count(*) FROM rollup r JOIN ledger g ON r.file_token = g.file_token WHERE g.file_id = t.file_id)
+      AS rollup_rows,
+    COALESCE(c.kept_lines, 0) AS kept_lines, COALESCE(c.dropped_lines, 0) AS dropped_lines
+  FROM tap_files t LEFT JOIN manifest m ON t.file_id = m.file_id
+  LEFT JOIN verdicts v ON t.file_id = v.file_id LEFT JOIN file_checks c ON t.file_id = c.file_id
+)
+SELECT run_month,
+  count(*) FILTER (WHERE NOT valid) AS skipped,
+  count(*) FILTER (WHERE valid AND (counted_month IS NULL OR counted_month >= run_month)) AS new_files,
+  count(*) FILTER (WHERE is_counted) AS counted,
+  count(*) FILTER (WHERE valid AND (counted_month IS NULL OR counted_month >= run_month)
+                   AND fail_reason IS NOT NULL) AS failed,
+  COALESCE(sum(rollup_rows) FILTER (WHERE is_counted), 0) AS rollup_rows,
+  COALESCE(sum(kept_lines) FILTER (WHERE is_counted), 0) AS kept_rows,
+  COALESCE(sum(dropped_lines) FILTER (WHERE is_counted), 0) AS dropped_rows
+FROM per_file GROUP BY run_month
+"""
+
+WEEKLY_TOP_APPLICATIONS = _with(IMPORT_CTES) + """
+SELECT week, rank, application, total_volume FROM (
+  SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY total_volume DESC, application) AS INTEGER) AS rank,
+    application, total_volume
+  FROM (SELECT CAST(date_trunc('week', start_ts) AS DATE) AS week, application, sum(total_volume) AS total_volume
+        FROM rollup GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+PORT_SCAN_SUSPECTS = _with(IMPORT_CTES) + """
+SELECT file_token, src, count(DISTINCT (dst, dport)) AS services, count(DISTINCT dst) AS destinations,
+  sum(total_volume) AS total_volume
+FROM rollup GROUP BY file_token, src HAVING count(DISTINCT (dst, dport)) >= 100
+"""
+
+DAILY_HOST_VOLUME = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + f"""
+SELECT CAST(r.start_ts AS DATE) AS day, l.hostname, sum(r.total_volume) AS total_volume,
+  count(DISTINCT r.src) AS sources
+FROM rollup r LEFT JOIN labels l ON {_ipv4_value('r.src')} = l.address_int
+GROUP BY ALL
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for the reports that have one."""
     return {
@@ -405,4 +709,28 @@ def all_queries() -> dict[str, str]:
         "subnet24_source_volume": SUBNET24_SOURCE_VOLUME,
         "fingerprint_collisions": FINGERPRINT_COLLISIONS,
         "host_pair_traffic_matrix": HOST_PAIR_TRAFFIC_MATRIX,
+        "ip_range_join": IP_RANGE_JOIN,
+        "host_block_conflicts": HOST_BLOCK_CONFLICTS,
+        "lookup_load_audit": LOOKUP_LOAD_AUDIT,
+        "unlabelled_addresses": UNLABELLED_ADDRESSES,
+        "host_label_changes": HOST_LABEL_CHANGES,
+        "unmapped_destinations": UNMAPPED_DESTINATIONS,
+        "top_source_hosts": TOP_SOURCE_HOSTS,
+        "application_port_profile": APPLICATION_PORT_PROFILE,
+        "ipv4_to_integer": IPV4_TO_INTEGER,
+        "busiest_windows": BUSIEST_WINDOWS,
+        "window_volume_anomalies": WINDOW_VOLUME_ANOMALIES,
+        "flow_first_last_seen": FLOW_FIRST_LAST_SEEN,
+        "new_flows_per_window": NEW_FLOWS_PER_WINDOW,
+        "dormant_flows": DORMANT_FLOWS,
+        "late_deliveries": LATE_DELIVERIES,
+        "overlapping_windows": OVERLAPPING_WINDOWS,
+        "window_coverage_gaps": WINDOW_COVERAGE_GAPS,
+        "duplicate_token_deliveries": DUPLICATE_TOKEN_DELIVERIES,
+        "pending_windows": PENDING_WINDOWS,
+        "flow_changes_after_cutoff": FLOW_CHANGES_AFTER_CUTOFF,
+        "ingest_run_summary": INGEST_RUN_SUMMARY,
+        "weekly_top_applications": WEEKLY_TOP_APPLICATIONS,
+        "port_scan_suspects": PORT_SCAN_SUSPECTS,
+        "daily_host_volume": DAILY_HOST_VOLUME,
     }
