@@ -65,7 +65,10 @@ def flow_csv_scan(bindings: DataFrame, tap_lines: DataFrame) -> DataFrame:
     ``n_fields`` is the number of fields in the line; ``header_n`` that of
     its file's header.
     """
-    lines = tap_lines.join(bindings, "file_id").withColumn("fields", csv_fields(F.col("line")))
+    # Split before the join: filters later pushed into the join then refer to
+    # the field array instead of repeating the split for every field.
+    split = tap_lines.select("file_id", "line_no", csv_fields(F.col("line")).alias("fields"))
+    lines = split.join(bindings, "file_id")
     bound = {column: field_at(F.col("fields"), F.col(f"pos_{column}")) for column in FLOW_COLUMNS}
     return lines.select(
         "file_id",

@@ -682,6 +682,45 @@ GROUP BY ALL
 """
 
 
+STREAMING_NEW_FLOW_ALERTS = _with(IMPORT_CTES) + """
+SELECT src, dst, application, dport, file_id, file_token, arrived_at FROM (
+  SELECT r.src, r.dst, r.application, r.dport, g.file_id, g.file_token, g.arrived_at,
+    row_number() OVER (PARTITION BY r.src, r.dst, r.application, r.dport ORDER BY g.arrived_at, g.file_id) AS rn
+  FROM rollup r JOIN ledger g ON r.file_token = g.file_token)
+WHERE rn = 1
+"""
+
+STREAMING_LATE_FILE_ALERTS = _with(IMPORT_CTES) + """
+SELECT file_id, file_token, arrived_at,
+  CAST(floor((epoch_us(latest) - epoch_us(end_ts)) / 60000000) AS BIGINT) AS behind_minutes
+FROM (SELECT *, max(end_ts) OVER (ORDER BY arrived_at, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS latest FROM ledger)
+WHERE latest IS NOT NULL AND end_ts < latest
+"""
+
+STREAMING_HOSTNAME_TOTALS = _with(IMPORT_CTES, LOOKUP_CTES) + f"""
+, in_force AS (
+  SELECT g.file_token, (SELECT v.file_id FROM host_versions v WHERE v.arrived_at <= g.arrived_at
+                        ORDER BY v.arrived_at DESC, v.file_id DESC LIMIT 1) AS version
+  FROM ledger g
+),
+rows AS (
+  SELECT r.*, i.version, {_ipv4_value('r.src')} AS src_int FROM rollup r JOIN in_force i ON r.file_token = i.file_token
+),
+labels AS (
+  SELECT version, src_int, hostname FROM (
+    SELECT k.version, k.src_int, h.hostname,
+      row_number() OVER (PARTITION BY k.version, k.src_int ORDER BY h.prefix_len DESC, h.hostname) AS rn
+    FROM (SELECT DISTINCT version, src_int FROM rows) k
+    JOIN hosts_all h ON h.file_id = k.version AND k.src_int BETWEEN h.start_int AND h.end_int)
+  WHERE rn = 1
+)
+SELECT l.hostname, sum(r.total_volume) AS total_volume, count(*) AS flows
+FROM rows r LEFT JOIN labels l ON r.version = l.version AND r.src_int = l.src_int
+GROUP BY l.hostname
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for the reports that have one."""
     return {
@@ -733,4 +772,10 @@ def all_queries() -> dict[str, str]:
         "weekly_top_applications": WEEKLY_TOP_APPLICATIONS,
         "port_scan_suspects": PORT_SCAN_SUSPECTS,
         "daily_host_volume": DAILY_HOST_VOLUME,
+        "streaming_import": IMPORT_FLOWS,
+        "streaming_window_rollup": WINDOW_FLOW_ROLLUP,
+        "streaming_file_status": FILE_QUALITY_REPORT,
+        "streaming_new_flow_alerts": STREAMING_NEW_FLOW_ALERTS,
+        "streaming_late_file_alerts": STREAMING_LATE_FILE_ALERTS,
+        "streaming_hostname_totals": STREAMING_HOSTNAME_TOTALS,
     }
