@@ -261,6 +261,11 @@ def _current_id(lookup_files: DataFrame, lookup_lines: DataFrame, kind: str, whi
     return ranked.where(F.col("_rank") == wanted).select(F.col("file_id").alias("version"))
 
 
+def load_status_current(lookup_files: DataFrame, lookup_lines: DataFrame, kind: str) -> DataFrame:
+    """``file_id`` of the current delivery of ``kind`` (one row, or none)."""
+    return _current_id(lookup_files, lookup_lines, kind).withColumnRenamed("version", "file_id")
+
+
 def load_hosts(lookup_files: DataFrame, lookup_lines: DataFrame, which: str = "current") -> DataFrame:
     """The expanded hosts table of the current (or ``previous``) loadable version."""
     chosen = _current_id(lookup_files, lookup_lines, HOSTS, which)

@@ -18,6 +18,7 @@ from flowtally.operators import lookups
 from flowtally.operators.enrich import enriched_flows
 from flowtally.operators.ingest import TapImport
 from flowtally.schema import DEFAULT_INCOMING
+from flowtally.session import ensure_checkpoint_dir
 from flowtally.sources.tables import DeliveryTables
 
 
@@ -76,11 +77,15 @@ class FlowDeployment:
 
     @cached_property
     def hosts(self) -> DataFrame:
-        return lookups.load_hosts(self.lookup_files, self.lookup_lines)
+        """The current hosts table, parsed once (one lookup file: a bounded table)."""
+        ensure_checkpoint_dir(self.spark)
+        return lookups.load_hosts(self.lookup_files, self.lookup_lines).checkpoint()
 
     @cached_property
     def dest_map(self) -> DataFrame:
-        return lookups.load_dest_map(self.lookup_files, self.lookup_lines)
+        """The current destination map, parsed and validated once."""
+        ensure_checkpoint_dir(self.spark)
+        return lookups.load_dest_map(self.lookup_files, self.lookup_lines).checkpoint()
 
     @cached_property
     def report(self) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.timecols import utc_date
 from flowtally.operators.ingest import TapImport
 from flowtally.operators.rollup import merge_state
 from flowtally.plans.deployment import FlowDeployment
@@ -144,3 +145,21 @@ def import_resume_after_stop(spark: SparkSession, folder: str, runs: int = 4,
         run_until_committed(store, d.tap_files.where(window), d.tap_lines, incoming, interrupt_after="flows")
         previous = cut
     return store.flows().select(*STATE_COLUMNS)
+
+
+def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING) -> DataFrame:
+    """Import deliveries month by month into one store, then rerun the last month.
+
+    Each run imports only windows the ledger lacks; the rerun finds nothing
+    new and commits nothing. The final state equals one import of everything.
+    """
+    d = FlowDeployment.shared(spark, folder, incoming)
+    months = [
+        r[0] for r in d.tap_files.select(F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM").alias("m"))
+        .distinct().orderBy("m").collect()
+    ]
+    store = FlowStore(spark, fresh_folder(spark, "flow-state"))
+    month = F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM")
+    for m in months + months[-1:]:
+        import_run(store, d.tap_files.where(month == m), d.tap_lines, incoming)
+    return store.flows()

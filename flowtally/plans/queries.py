@@ -11,15 +11,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.ipv4 import ipv4_to_long, long_to_ipv4
+from flowtally.functions.numbers import strict_long
 from flowtally.functions.timecols import utc_date
 from flowtally.operators import graph, lookups, models, sketches, timeline, traffic
 from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
-from flowtally.operators.prefix import address_hostname, flow_addresses, ip_range_join
+from flowtally.operators.prefix import (
+    address_hostname,
+    flow_addresses,
+    hosts_profile,
+    ip_range_join,
+    label_by_prefix,
+)
 from flowtally.operators.ranking import global_rank
 from flowtally.operators.windows import manifest_columns
 from flowtally.operators.windows import window_from_filename as parse_windows
@@ -417,3 +424,145 @@ def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
         run.per_file(run.counted.select("file_id")), "file_id", "left_semi"
     )
     return sketches.top_talkers(kept)
+
+
+# -- operator-level views --------------------------------------------------------------
+# Each exposes one stage of the import or lookup chain over the whole tables, so a
+# stage can be inspected, tested or reused on its own.
+
+def hosts_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every hosts delivery with usable headers, bound to (address, hostname) by name."""
+    d = _deployment(spark, folder)
+    rows = lookups.host_rows(d.lookup_files, d.lookup_lines)
+    return rows.select("file_id", "line_no", F.col("raw_address").alias("address"),
+                       F.col("raw_hostname").alias("hostname"))
+
+
+def app_map_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines of every destination-map delivery with usable headers, bound by name."""
+    d = _deployment(spark, folder)
+    return lookups.dest_map_rows(d.lookup_files, d.lookup_lines)
+
+
+def host_row_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the current hosts file: trimmed texts, parsed block and reject reason."""
+    d = _deployment(spark, folder)
+    rows = lookups.host_rows(d.lookup_files, d.lookup_lines)
+    current = lookups.load_status_current(d.lookup_files, d.lookup_lines, lookups.HOSTS)
+    return rows.join(current, "file_id", "left_semi").select(
+        "file_id", "line_no", "address", "hostname", "start_int", "end_int", "prefix_len", "reason"
+    )
+
+
+def cidr_to_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loadable hosts version expanded to inclusive ranges, with its version id."""
+    d = _deployment(spark, folder)
+    return lookups.loaded_hosts(d.lookup_files, d.lookup_lines).select(
+        "version", "line_no", "address", "hostname", "start_int", "end_int", "prefix_len"
+    )
+
+
+def app_map_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Every destination-map delivery: kept rows, and whether its keys repeat."""
+    d = _deployment(spark, folder)
+    return lookups.dest_map_version_status(d.lookup_files, d.lookup_lines)
+
+
+def lenient_numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Port and volumes of every scanned line as 64-bit integers, NULL when malformed."""
+    scan = _deployment(spark, folder).run.scan
+    return scan.select(
+        "file_id", "line_no",
+        *[strict_long(F.col(c)).alias(f"{c}_value") for c in ("dport", "total_volume", "dst_to_src", "src_to_dst")],
+    )
+
+
+def required_field_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned lines with every field present and numeric fields parsing (addresses unchecked)."""
+    checked = _deployment(spark, folder).run.checked
+    passing = checked.where(F.col("reason").isNull() | (F.col("reason") == "bad_address"))
+    return passing.select("file_id", "line_no", "src", "dst", "application",
+                          strict_long(F.col("dport")).alias("dport"),
+                          strict_long(F.col("total_volume")).alias("total_volume"),
+                          strict_long(F.col("dst_to_src")).alias("dst_to_src"),
+                          strict_long(F.col("src_to_dst")).alias("src_to_dst"))
+
+
+def ipv4_encode_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines with both addresses encoded as unsigned 32-bit integers."""
+    checked = _deployment(spark, folder).run.checked.where(F.col("reason").isNull())
+    return checked.select("file_id", "line_no", "src", "dst", ipv4_to_long(F.col("src")).alias("src_int"),
+                          ipv4_to_long(F.col("dst")).alias("dst_int"))
+
+
+def flow_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (src, dst, dport) endpoints of the flow totals with their fingerprint."""
+    return _deployment(spark, folder).flows.select("src", "dst", "dport", "unique_key").distinct()
+
+
+def last_seen_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-ending window of each flow key (ties to the earlier start)."""
+    return _deployment(spark, folder).flows.select("src", "dst", "application", "dport", "last_seen", "last_seen_ts")
+
+
+def new_window_anti_join(spark: SparkSession, folder: str, cutoff: datetime | None = None) -> DataFrame:
+    """Candidate files arriving from ``cutoff`` whose token the earlier ledger lacks."""
+    d = _deployment(spark, folder)
+    cutoff = cutoff or arrival_midpoint(d.tap_files)
+    prior = d.run_before(cutoff).ledger.select("file_token")
+    later = d.run.candidates.where(F.col("arrived_at") >= F.lit(cutoff))
+    return later.join(prior, "file_token", "left_anti").select("file_id", "file_name", "file_token", "start_ts",
+                                                                "end_ts", "arrived_at")
+
+
+def window_backlog_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All candidate files in import order: window start, token, then file id."""
+    candidates = _deployment(spark, folder).run.candidates
+    ranked = global_rank(candidates, [F.col("start_ts"), F.col("file_token"), F.col("file_id")], "position")
+    return ranked.select("position", "file_id", "file_name", "file_token", "start_ts", "end_ts")
+
+
+def bad_file_isolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate file's verdict: failed files are left out, the rest go on."""
+    run = _deployment(spark, folder).run
+    counted = run.counted.select("file_id", F.lit(True).alias("counted"))
+    return run.verdicts.join(counted, "file_id", "left").select(
+        "file_id", "file_name", "file_token", "arrived_at", "fail_reason",
+        F.coalesce(F.col("counted"), F.lit(False)).alias("counted"),
+    )
+
+
+def report_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The 12 report columns, unordered."""
+    return _deployment(spark, folder).report
+
+
+def longest_prefix_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow keys with the most specific hostname of each end (per-length broadcast joins)."""
+    d = _deployment(spark, folder)
+    profile = hosts_profile(d.hosts)
+    labelled = label_by_prefix(d.flows, "src_int", "src_hostname", d.hosts, profile)
+    labelled = label_by_prefix(labelled, "dst_int", "dst_hostname", d.hosts, profile)
+    return labelled.select("src", "dst", "application", "dport", "src_hostname", "dst_hostname")
+
+
+def most_specific_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flow address, the first containing block by prefix length then hostname.
+
+    The window-ranking form of the longest-prefix rule over every containing
+    block; it gives the same labels as the per-length lookup.
+    """
+    d = _deployment(spark, folder)
+    candidates = ip_range_join(flow_addresses(d.flows), d.hosts)
+    order = Window.partitionBy("address_int").orderBy(F.col("prefix_len").desc(), F.col("hostname").asc())
+    best = candidates.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    return best.select("address_int", "hostname", "prefix_len")
+
+
+def dest_app_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow keys with the service name of their (destination text, port), if mapped."""
+    d = _deployment(spark, folder)
+    apps = d.dest_map.select(F.col("dest_address").alias("dst"), F.col("dest_port").alias("dport"), "app_name")
+    return d.flows.select("src", "dst", "application", "dport").join(apps, ["dst", "dport"], "left").select(
+        "src", "dst", "application", "dport", "app_name"
+    )

@@ -721,6 +721,59 @@ GROUP BY l.hostname
 """
 
 
+MOST_SPECIFIC_MATCH = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + "SELECT address_int, hostname, prefix_len FROM labels"
+
+DEST_APP_LOOKUP = _with(IMPORT_CTES, LOOKUP_CTES) + """
+SELECT f.src, f.dst, f.application, f.dport, m.app_name
+FROM flows f LEFT JOIN dest_map m ON m.dest_address = f.dst AND m.dest_port = f.dport
+"""
+
+LAST_SEEN_WINDOW = _with(IMPORT_CTES) + "SELECT src, dst, application, dport, last_seen, last_seen_ts FROM flows"
+
+FLOW_FINGERPRINT = _with(IMPORT_CTES) + "SELECT DISTINCT src, dst, dport, unique_key FROM flows"
+
+BAD_FILE_ISOLATION = _with(IMPORT_CTES) + """
+SELECT v.file_id, v.file_name, v.file_token, v.arrived_at, v.fail_reason,
+  EXISTS (SELECT 1 FROM ledger g WHERE g.file_id = v.file_id) AS counted
+FROM verdicts v
+"""
+
+WINDOW_BACKLOG_ORDER = _with(IMPORT_CTES) + """
+SELECT row_number() OVER (ORDER BY start_ts, file_token, file_id) AS position, file_id, file_name, file_token,
+  start_ts, end_ts
+FROM manifest WHERE valid
+"""
+
+LENIENT_NUMERIC_CAST = _with(IMPORT_CTES) + f"""
+SELECT file_id, line_no, {_strict_long('dport')} AS dport_value, {_strict_long('total_volume')} AS total_volume_value,
+  {_strict_long('dst_to_src')} AS dst_to_src_value, {_strict_long('src_to_dst')} AS src_to_dst_value
+FROM scan
+"""
+
+REQUIRED_FIELD_FILTER = _with(IMPORT_CTES) + f"""
+SELECT file_id, line_no, src, dst, application, {_strict_long('dport')} AS dport,
+  {_strict_long('total_volume')} AS total_volume, {_strict_long('dst_to_src')} AS dst_to_src,
+  {_strict_long('src_to_dst')} AS src_to_dst
+FROM checked WHERE reason IS NULL OR reason = 'bad_address'
+"""
+
+IPV4_ENCODE_FILTER = _with(IMPORT_CTES) + f"""
+SELECT file_id, line_no, src, dst, {_ipv4_value('src')} AS src_int, {_ipv4_value('dst')} AS dst_int
+FROM checked WHERE reason IS NULL
+"""
+
+HOSTS_CSV_SCAN = _with(IMPORT_CTES, LOOKUP_CTES) + (
+    "SELECT file_id, line_no, raw_address AS address, raw_hostname AS hostname FROM host_lines"
+)
+
+NEW_WINDOW_ANTI_JOIN = "WITH " + _chain_before_midpoint().strip() + ",\n" + IMPORT_CTES.strip() + f"""
+SELECT file_id, file_name, file_token, start_ts, end_ts, arrived_at
+FROM manifest
+WHERE valid AND epoch_us(arrived_at) >= {MIDPOINT_US}
+  AND file_token NOT IN (SELECT file_token FROM b_ledger)
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for the reports that have one."""
     return {
@@ -778,4 +831,19 @@ def all_queries() -> dict[str, str]:
         "streaming_new_flow_alerts": STREAMING_NEW_FLOW_ALERTS,
         "streaming_late_file_alerts": STREAMING_LATE_FILE_ALERTS,
         "streaming_hostname_totals": STREAMING_HOSTNAME_TOTALS,
+        "most_specific_match": MOST_SPECIFIC_MATCH,
+        "dest_app_lookup": DEST_APP_LOOKUP,
+        "last_seen_window": LAST_SEEN_WINDOW,
+        "flow_fingerprint": FLOW_FINGERPRINT,
+        "bad_file_isolation": BAD_FILE_ISOLATION,
+        "window_backlog_order": WINDOW_BACKLOG_ORDER,
+        "lenient_numeric_cast": LENIENT_NUMERIC_CAST,
+        "required_field_filter": REQUIRED_FIELD_FILTER,
+        "ipv4_encode_filter": IPV4_ENCODE_FILTER,
+        "hosts_csv_scan": HOSTS_CSV_SCAN,
+        "new_window_anti_join": NEW_WINDOW_ANTI_JOIN,
+        "report_projection": ENRICHED_FLOWS,
+        "export_parquet": ENRICHED_FLOWS,
+        "lookup_refresh": LOAD_HOSTS,
+        "incremental_import": IMPORT_FLOWS,
     }

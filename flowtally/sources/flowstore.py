@@ -140,6 +140,13 @@ class FlowStore:
         """The committed ledger (one row per imported window)."""
         return self._read(self.latest(), "ledger", LEDGER_SCHEMA)
 
+    def read_output(self, name: str) -> DataFrame | None:
+        """The latest committed version of a named output, or None if never written."""
+        for commit in sorted(self._commit_records(), key=lambda c: c.version, reverse=True):
+            if name in commit.outputs:
+                return self.spark.read.parquet(commit.outputs[name])
+        return None
+
     def output_history(self, name: str) -> DataFrame | None:
         """Union of a per-run output over all committed versions, or None if never written."""
         paths = [c.outputs[name] for c in self._commit_records() if name in c.outputs]
