@@ -37,6 +37,9 @@ from flowtally.session import ensure_checkpoint_dir
 LEDGER_COLUMNS = ["file_token", "basename", "start_ts", "end_ts", "file_id", "ingested_at"]
 ROLLUP_COLUMNS = ["file_token", "start_ts", "end_ts", *FLOW_KEY, *VOLUMES, "rows"]
 
+# Most deliveries whose ids a run pushes into its line scan.
+MAX_PRUNED_FILES = 100_000
+
 # Why a file fails, in the order the checks apply.
 FAIL_EMPTY = "empty"
 FAIL_MISSING_COLUMNS = "missing_columns"
@@ -94,7 +97,22 @@ class TapImport:
 
     @cached_property
     def scan(self) -> DataFrame:
-        return flow_csv_scan(self.per_file(self.bindings), self.tap_lines)
+        return flow_csv_scan(self.per_file(self.bindings), self.run_lines)
+
+    @cached_property
+    def run_lines(self) -> DataFrame:
+        """Lines of this run's files only.
+
+        An incremental run or a micro-batch imports a few files out of a large
+        line table. With a bounded number of deliveries their ids go into the
+        scan as an ``IN`` filter, which Parquet uses to skip row groups of
+        other files; a run over very many files scans everything and lets the
+        join select its lines.
+        """
+        if self.delivery_count > MAX_PRUNED_FILES:
+            return self.tap_lines
+        ids = sorted(r[0] for r in self.bindings.select("file_id").collect())
+        return self.tap_lines.where(F.col("file_id").isin(ids))
 
     @cached_property
     def checked(self) -> DataFrame:
