@@ -27,8 +27,9 @@ def connected_components(flows: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest address of each node's connected component, and its size.
 
     Min-label propagation: every node starts with its own address and takes
-    the smallest label among itself and its neighbours until nothing changes.
-    Rounds are bounded by the graph's diameter.
+    the smallest label among itself and its neighbours, then its label's own
+    label, until nothing changes. Rounds are bounded by the graph's diameter
+    and the shortcut step usually ends far sooner.
     """
     spark = flows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,13 +44,21 @@ def connected_components(flows: DataFrame, max_rounds: int = 100) -> DataFrame:
         offered = edges.join(labels.withColumnRenamed("node", "u"), "u").select(
             F.col("v").alias("node"), F.col("label").alias("offer")
         ).groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
+        proposed = labels.join(offered, "node", "left").select(
             "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
+        )
+        # Shortcut: a node also takes its label's own label (same component,
+        # never larger), which cuts the rounds on long chains.
+        parents = labels.select(F.col("node").alias("new_label"), F.col("label").alias("parent_label"))
+        updated = proposed.join(parents, "new_label", "left").select(
+            "node",
+            F.least(F.col("new_label"), F.coalesce(F.col("parent_label"), F.col("new_label"))).alias("label"),
+            F.col("label").alias("_old"),
         ).checkpoint()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("label") < F.col("_old")).count()
+        labels = updated.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
