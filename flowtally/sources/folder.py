@@ -22,9 +22,8 @@ def read_delivery_folder(spark: SparkSession, folder: str, recursive: bool = Tru
     the file's modification time. Lines keep their text without the newline.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", recursive)
-        .text(folder)
+        spark.read.option("recursiveFileLookup", recursive)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_name").alias("file_name"),
