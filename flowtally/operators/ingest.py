@@ -56,7 +56,7 @@ class TapImport:
 
     def __init__(self, tap_files: DataFrame, tap_lines: DataFrame,
                  folder: str = DEFAULT_INCOMING, prior_ledger: DataFrame | None = None,
-                 materialize: bool = False):
+                 materialize: bool = False, prune_lines: bool = True):
         self.tap_files = tap_files
         self.tap_lines = tap_lines
         self.folder = folder
@@ -65,6 +65,9 @@ class TapImport:
         # rollups and every report built on them read it instead of parsing
         # the lines again; checkpoint() also cuts the lineage.
         self.materialize = materialize
+        # A run over a subset of the deliveries pushes their ids into the line
+        # scan; a run known to cover every delivery skips that step.
+        self.prune_lines = prune_lines
 
     # -- files --------------------------------------------------------------
 
@@ -109,7 +112,7 @@ class TapImport:
         other files; a run over very many files scans everything and lets the
         join select its lines.
         """
-        if self.delivery_count > MAX_PRUNED_FILES:
+        if not self.prune_lines or self.delivery_count > MAX_PRUNED_FILES:
             return self.tap_lines
         ids = sorted(r[0] for r in self.bindings.select("file_id").collect())
         return self.tap_lines.where(F.col("file_id").isin(ids))

@@ -60,7 +60,7 @@ class FlowDeployment:
     @cached_property
     def run(self) -> TapImport:
         """One import run over every delivery, from an empty state."""
-        return TapImport(self.tap_files, self.tap_lines, self.incoming, materialize=True)
+        return TapImport(self.tap_files, self.tap_lines, self.incoming, materialize=True, prune_lines=False)
 
     def run_before(self, cutoff) -> TapImport:
         """Import run over the deliveries that arrived before ``cutoff``."""
