@@ -98,6 +98,14 @@ class TapImport:
 
     # -- lines --------------------------------------------------------------
 
+    @cached_property
+    def delivery_lines(self) -> DataFrame:
+        """Lines of every delivery of this run (bound or not), pruned by id when bounded."""
+        if not self.prune_lines or self.delivery_count > MAX_PRUNED_FILES:
+            return self.tap_lines.join(self.tap_files.select("file_id"), "file_id", "left_semi")
+        ids = sorted(r[0] for r in self.tap_files.select("file_id").collect())
+        return self.tap_lines.where(F.col("file_id").isin(ids))
+
     @cached_property
     def scan(self) -> DataFrame:
         return flow_csv_scan(self.per_file(self.bindings), self.run_lines)
