@@ -73,3 +73,22 @@ def test_unknown_export_format(spark, scratch):
     folder = walkthrough(os.path.join(scratch, "tables"))
     with pytest.raises(ValueError):
         export_report(FlowDeployment(spark, folder).report, os.path.join(scratch, "x"), "json")
+
+
+def test_csv_export_quotes_round_trip(spark, scratch):
+    import csv
+
+    # Made-up application names with commas, quotes and padding for the test.
+    d = Deliveries()
+    d.tap(A, ['10.1.1.1,10.2.2.2,"Web, Legacy",443,5,2,3', '10.1.1.1,10.2.2.2,"Proxy ""Blue""",80,1,1,1',
+              "10.1.1.1,10.2.2.2, ,53,1,1,1", '10.1.1.1,10.2.2.2,"HTTPS ",443,1,1,1'])
+    folder = d.write(os.path.join(scratch, "tables"))
+    report = report_order(FlowDeployment(spark, folder).report)
+    out = os.path.join(scratch, "export")
+    export_report(report, out, "csv", single_file=True)
+    [part] = glob.glob(os.path.join(out, "part-*.csv"))
+    with open(part, encoding="utf-8", newline="") as handle:
+        rows = list(csv.reader(handle))
+    expected = [["" if v is None else str(v) for v in r] for r in report.collect()]
+    assert rows[1:] == expected
+    assert {r[2] for r in rows[1:]} == {"Web, Legacy", 'Proxy "Blue"', " ", "HTTPS "}
