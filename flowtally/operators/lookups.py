@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.csvline import csv_fields, field_at
 from flowtally.functions.ipv4 import (
-    IPV4_PATTERN,
     block_size,
     ipv4_to_long,
     mask_prefix_length,
