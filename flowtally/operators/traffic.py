@@ -219,10 +219,14 @@ def flow_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def dormant_flows(flows: DataFrame, latest_end, days: int = 30) -> DataFrame:
-    """Flow keys not seen for ``days`` days before the latest imported window end."""
-    cutoff = F.lit(latest_end) - F.make_dt_interval(F.lit(days))
-    idle = F.floor((F.unix_micros(F.lit(latest_end)) - F.unix_micros("last_seen_ts")) / F.lit(86_400_000_000))
+def dormant_flows(flows: DataFrame, latest_end_micros: int, days: int = 30) -> DataFrame:
+    """Flow keys not seen for ``days`` days before the latest imported window end.
+
+    The end is given in epoch microseconds, so no machine time zone is involved.
+    """
+    day = 86_400_000_000
+    cutoff = F.timestamp_micros(F.lit(latest_end_micros - days * day))
+    idle = F.floor((F.lit(latest_end_micros) - F.unix_micros("last_seen_ts")) / F.lit(day))
     return flows.where(F.col("last_seen_ts") < cutoff).select(
         *FLOW_KEY, "last_seen", "total_volume", idle.cast("int").alias("idle_days")
     )

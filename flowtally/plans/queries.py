@@ -215,7 +215,7 @@ def flow_changes_after_cutoff(spark: SparkSession, folder: str, cutoff: datetime
 def dormant_flows(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Flow keys idle for ``days`` days before the latest imported window end."""
     d = _deployment(spark, folder)
-    latest = d.run.ledger.agg(F.max("end_ts")).first()[0]
+    latest = d.run.ledger.agg(F.max(F.unix_micros("end_ts"))).first()[0]
     if latest is None:
         return d.flows.limit(0).select("src", "dst", "application", "dport", "last_seen", "total_volume",
                                        F.lit(0).alias("idle_days"))

@@ -5,9 +5,16 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
+# Row.collect() renders timestamps in the process's local zone; comparisons
+# with UTC reference values need that zone to be UTC. The library itself
+# never depends on it.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
