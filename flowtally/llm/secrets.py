@@ -1,0 +1,126 @@
+"""Find secrets in texts and tell live ones from widely copied examples.
+
+Candidates come from patterns with exact positions. Who holds a candidate
+decides what it is worth: the corpus is grouped by the candidate's hash, and
+a value found with many owners or repositories is a copied example, while a
+value that one owner alone holds looks live. The same counts admit further
+spans: long mixed tokens without any keyword are reported only if few own them.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowtally.llm.work import saved
+
+
+@dataclass(frozen=True)
+class Kind:
+    """A pattern; ``value`` is the group that holds the secret, of ``least`` characters or more."""
+
+    name: str
+    pattern: str
+    value: int = 0
+    least: int = 1
+
+
+BASE_KINDS = (
+    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Kind("access", r"AKIA[A-Z0-9]{16,}"),
+    # A shorter run never holds a longer one, so the length can stand in the pattern.
+    Kind("hex", r"[0-9a-f]{24,}"),
+)
+# Tokens of 20 or more letters and digits with all three sorts of character.
+BARE = Kind("bare", r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{20,}")
+
+
+def _spans(text: Column, kind: Kind, order: int) -> Column:
+    """Leftmost non-overlapping matches as (start, kind, end, value), in code points, end exclusive."""
+    pattern = F.lit(kind.pattern)
+    pieces = F.arrays_zip(
+        F.transform(F.split(text, kind.pattern, -1), F.length).alias("gap"),
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(kind.value)).alias("value"),
+    )
+    span = "struct<start:int,order:int,end:int,value:string>"
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+
+    def step(done: Column, piece: Column) -> Column:
+        begin = done["at"] + piece["gap"]
+        end = begin + F.length(piece["match"])
+        found = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), piece["value"].alias("value"))
+        keep = F.length(piece["value"]) >= kind.least
+        # The last gap has no match after it.
+        return F.when(piece["match"].isNull(), done).otherwise(
+            F.struct(end.alias("at"), F.concat(done["spans"], F.when(keep, F.array(found)).otherwise(F.array().cast(f"array<{span}>"))).alias("spans"))
+        )
+
+    return F.when(text.rlike(kind.pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(
+        F.array().cast(f"array<{span}>")
+    )
+
+
+def _joined(spans: Column) -> Column:
+    names = F.array(*(F.lit(k.name) for k in (*BASE_KINDS, BARE)))
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["order"] + 1), s["start"], s["end"])), ","
+    )
+
+
+def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
+    """Spans of every row of ``texts`` with what the whole corpus says about them.
+
+    ``texts`` has ``key``, ``text``, ``repository`` and ``owner``. The result
+    has a row for every row of ``texts``: ``key``, ``base`` (the spans that
+    patterns alone find), ``added`` (bare tokens that at most ``max_owners``
+    owners and repositories hold), ``n_live`` and ``n_example`` (base spans held by
+    few and by many). Null texts are read as empty; null owners and
+    repositories count as one owner and one repository.
+    """
+    text = F.coalesce("text", F.lit(""))
+    base = F.array_sort(F.concat(*(_spans(text, kind, i) for i, kind in enumerate(BASE_KINDS))))
+    found = saved(
+        texts.select(
+            "key", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"),
+            base.alias("base"), _spans(text, BARE, len(BASE_KINDS)).alias("bare"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "secret-spans",
+    )
+    apart = F.filter("bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
+    candidates = found.select("row", "repository", "owner", F.explode(F.concat("base", apart)).alias("span")).withColumn(
+        "hash", F.sha2("span.value", 256)
+    )
+    held = candidates.groupBy("hash").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
+    )
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_owners)
+    is_base = F.col("span.order") < len(BASE_KINDS)
+    # The spans of one row are no more than its text holds.
+    known = candidates.join(held, "hash").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when(few & ~is_base, F.col("span")))).alias("added"),
+        F.count_if(few & is_base).alias("n_live"), F.count_if(~few & is_base).alias("n_example"),
+    )
+    return found.join(known, "row", "left").select(
+        "key", "base", F.coalesce("added", F.expr("slice(base, 1, 0)")).alias("added"),
+        *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_live", "n_example")),
+    )
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secret spans of every document; its source stands for both repository and owner."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    scanned = scan_secrets(documents.select(
+        F.col("doc_id").alias("key"), "text", F.col("source").alias("repository"), F.col("source").alias("owner")
+    ))
+    counts = [
+        F.size(F.filter("base", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind.name}")
+        for i, kind in enumerate(BASE_KINDS)
+    ]
+    return scanned.select(
+        F.col("key").alias("doc_id"), *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
+        _joined(F.array_sort(F.concat("base", "added"))).alias("spans"), "n_live", "n_example",
+    )
