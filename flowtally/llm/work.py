@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.session import fresh_folder
 
+PACKAGE = Path(__file__).resolve().parent.parent
+_SHIPPED: set[str] = set()
+
 # Rows that one task numbers; more rows get more buckets, not larger ones.
 ROWS_PER_BUCKET = 200_000
 
@@ -41,3 +48,13 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows:
     within = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     place = F.row_number().over(within) - 1 + F.col("_shift")
     return dealt.join(shifts, [*groups, "_bucket"]).withColumn(out, place.cast("long")).drop("_bucket", "_shift")
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this package sent to the executors once a session, for functions that use its modules."""
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _SHIPPED:
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
+        context.addPyFile(archive)
+        _SHIPPED.add(context.applicationId)
+    return df.mapInArrow(function, schema)
