@@ -28,7 +28,7 @@ def bucket_counts(texts: DataFrame, buckets: Callable[[pa.Array], Iterator[np.nd
         yield pa.record_batch({"bucket": pa.array(met, pa.int32()), "n": pa.array(total[met])})
 
     summed = map_batches(texts, counted, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = summed.toArrow()
     counts = np.zeros(size, np.int64)
-    for bucket, n in summed.collect():
-        counts[bucket] = n
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
     return counts
