@@ -71,17 +71,17 @@ def _joined(spans: Column) -> Column:
 
 
 def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
-    """Spans of every row of ``texts`` with what the whole corpus says about them.
+    """The secret spans of every row of ``texts``, each judged by who else holds its value.
 
     ``texts`` has ``key``, ``text``, ``repository`` and ``owner``. The result
-    has a row for every row of ``texts``: ``key``, ``base`` (the spans that
-    patterns alone find), ``added`` (bare tokens that at most ``max_owners``
-    owners and repositories hold), ``n_live`` and ``n_example`` (base spans held by
-    few and by many). Null texts are read as empty; null owners and
+    has ``key`` and ``spans`` for every row, sorted by start: all that the base
+    patterns find, and bare tokens that no more than ``max_owners`` owners and
+    repositories hold. ``live`` is true for values that few hold and false for
+    copied examples. Null texts are read as empty; null owners and
     repositories count as one owner and one repository.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.array_sort(F.concat(*(_spans(text, kind, i) for i, kind in enumerate(BASE_KINDS))))
+    base = F.concat(*(_spans(text, kind, i) for i, kind in enumerate(BASE_KINDS)))
     found = saved(
         texts.select(
             "key", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"),
@@ -95,18 +95,30 @@ def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
         "hash", F.sha2("span.value", 256)
     )
     held = candidates.groupBy("hash").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
+        ((F.count_distinct("owner") <= max_owners) & (F.count_distinct("repository") <= max_owners)).alias("live")
     )
-    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_owners)
-    is_base = F.col("span.order") < len(BASE_KINDS)
+    judged = F.struct("span.start", "span.order", "span.end", "live")
     # The spans of one row are no more than its text holds.
-    known = candidates.join(held, "hash").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.when(few & ~is_base, F.col("span")))).alias("added"),
-        F.count_if(few & is_base).alias("n_live"), F.count_if(~few & is_base).alias("n_example"),
+    known = candidates.join(held, "hash").where(F.col("live") | (F.col("span.order") < len(BASE_KINDS))).groupBy("row").agg(
+        F.array_sort(F.collect_list(judged)).alias("spans")
     )
-    return found.join(known, "row", "left").select(
-        "key", "base", F.coalesce("added", F.expr("slice(base, 1, 0)")).alias("added"),
-        *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_live", "n_example")),
+    nothing = F.array().cast("array<struct<start:int,order:int,end:int,live:boolean>>")
+    return found.select("key", "row").join(known, "row", "left").select("key", F.coalesce("spans", nothing).alias("spans"))
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by ``[SECRET]`` if it is live and ``[EXAMPLE]`` if it is a copied example."""
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        mark = F.when(span["live"], "[SECRET]").otherwise("[EXAMPLE]")
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= done["at"], F.concat(done["out"], between, mark)).otherwise(done["out"]).alias("out"),
+        )
+
+    return F.aggregate(
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
 
 
@@ -116,11 +128,12 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     scanned = scan_secrets(documents.select(
         F.col("doc_id").alias("key"), "text", F.col("source").alias("repository"), F.col("source").alias("owner")
     ))
+    base = F.filter("spans", lambda s: s["order"] < len(BASE_KINDS))
     counts = [
-        F.size(F.filter("base", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind.name}")
+        F.size(F.filter("spans", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind.name}")
         for i, kind in enumerate(BASE_KINDS)
     ]
     return scanned.select(
-        F.col("key").alias("doc_id"), *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
-        _joined(F.array_sort(F.concat("base", "added"))).alias("spans"), "n_live", "n_example",
+        F.col("key").alias("doc_id"), *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )
