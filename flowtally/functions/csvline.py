@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # doubled inside) that ends at a comma or the end of the line, or a run of
 # non-comma characters. The line gets a leading comma so that every match
 # consumes at least its separator and no field is skipped after an empty one.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# The possessive runs never backtrack, so a field may be of any length.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def _unquote(field: Column, empty_as_null: bool) -> Column:

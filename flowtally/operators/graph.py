@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.operators.components import component_roots
 from flowtally.session import ensure_checkpoint_dir
 
 
@@ -23,47 +24,12 @@ def _nodes(flows: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(flows: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest address of each node's connected component, and its size.
-
-    Min-label propagation: every node starts with its own address and takes
-    the smallest label among itself and its neighbours, then its label's own
-    label, until nothing changes. Rounds are bounded by the graph's diameter
-    and the shortcut step usually ends far sooner.
-    """
-    spark = flows.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = flows.where(F.col("src_int") != F.col("dst_int")).select(
-        F.least("src_int", "dst_int").alias("a"), F.greatest("src_int", "dst_int").alias("b")
-    ).distinct()
-    edges = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).checkpoint()
-    labels = _nodes(flows).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "u"), "u").select(
-            F.col("v").alias("node"), F.col("label").alias("offer")
-        ).groupBy("node").agg(F.min("offer").alias("offer"))
-        proposed = labels.join(offered, "node", "left").select(
-            "node",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
-        )
-        # Shortcut: a node also takes its label's own label (same component,
-        # never larger), which cuts the rounds on long chains.
-        parents = labels.select(F.col("node").alias("new_label"), F.col("label").alias("parent_label"))
-        updated = proposed.join(parents, "new_label", "left").select(
-            "node",
-            F.least(F.col("new_label"), F.coalesce(F.col("parent_label"), F.col("new_label"))).alias("label"),
-            F.col("label").alias("_old"),
-        ).checkpoint()
-        changed = updated.where(F.col("label") < F.col("_old")).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("address_int"), F.col("label").alias("component"), "size"
+def connected_components(flows: DataFrame) -> DataFrame:
+    """Smallest address of each node's connected component, and its size."""
+    labels = component_roots(flows.select(F.col("src_int").alias("a"), F.col("dst_int").alias("b"))).checkpoint()
+    sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "root").select(
+        F.col("node").alias("address_int"), F.col("root").alias("component"), "size"
     )
 
 
@@ -105,6 +71,8 @@ def pagerank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         ranks = updated.drop("_old")
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_rounds} rounds")
     return ranks.select(F.col("node").alias("address_int"), "rank")
 
 

@@ -229,11 +229,16 @@ def lookup_load_audit(lookup_files: DataFrame, lookup_lines: DataFrame) -> DataF
     )
 
 
-def loaded_hosts(lookup_files: DataFrame, lookup_lines: DataFrame) -> DataFrame:
-    """All loadable hosts versions' kept rows, tagged with ``version`` and its arrival."""
-    versions = lookup_versions(lookup_files, HOSTS).where("has_headers").select(
+def loadable_hosts(lookup_files: DataFrame) -> DataFrame:
+    """``version`` and arrival of every hosts delivery that loads, whether or not it has rows."""
+    return lookup_versions(lookup_files, HOSTS).where("has_headers").select(
         F.col("file_id").alias("version"), F.col("arrived_at").alias("version_arrived_at")
     )
+
+
+def loaded_hosts(lookup_files: DataFrame, lookup_lines: DataFrame) -> DataFrame:
+    """All loadable hosts versions' kept rows, tagged with ``version`` and its arrival."""
+    versions = loadable_hosts(lookup_files)
     rows = host_rows(lookup_files, lookup_lines).where(F.col("reason").isNull())
     return rows.join(versions, rows.file_id == versions.version).select(
         "version", "version_arrived_at", "line_no", *HOSTS_COLUMNS

@@ -71,6 +71,22 @@ def flow_totals(rollup: DataFrame) -> DataFrame:
     return finish_state(_sum_by_key(rows))
 
 
+def combined_totals(stored: DataFrame) -> DataFrame:
+    """State rows with one row per flow key, from stored parts that may repeat keys."""
+    packed = pack_last_seen(F.col("last_seen"), F.col("last_seen_ts")).alias("packed_window")
+    return finish_state(_sum_by_key(stored.select(*FLOW_KEY, *VOLUMES, packed)))
+
+
+def check_overflow(state: DataFrame, added: DataFrame) -> None:
+    """Fail if a total of ``state`` would pass the 64-bit range with ``added``; reads only the keys added."""
+    touched = state.join(added.select(*FLOW_KEY), FLOW_KEY, "left_semi").select(*FLOW_KEY, *VOLUMES)
+    totals = touched.unionByName(added.select(*FLOW_KEY, *VOLUMES)).groupBy(*FLOW_KEY).agg(
+        *[F.try_sum(v).alias(v) for v in VOLUMES]
+    )
+    if not totals.where(" or ".join(f"{v} is null" for v in VOLUMES)).isEmpty():
+        raise OverflowError(OVERFLOW_MESSAGE)
+
+
 def merge_state(state: DataFrame, rollup: DataFrame) -> DataFrame:
     """Additive upsert of window rollups into an existing flow state.
 

@@ -90,10 +90,13 @@ def distinct_sources_per_destination(flows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sources_per_destination(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sources per destination service."""
+def approx_distinct_sources_per_destination(flows: DataFrame, lg_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct sources per destination service, within about 2%.
+
+    Sketches of few sources stay small, so the many small groups cost little to shuffle.
+    """
     return flows.groupBy("dst", "dport").agg(
-        F.greatest(F.approx_count_distinct("src", rsd), F.lit(1)).cast("bigint").alias("sources"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_size)), F.lit(1)).cast("bigint").alias("sources"),
         F.sum("total_volume").alias("total_volume"),
     )
 

@@ -23,17 +23,10 @@ from flowtally.sources.tables import DeliveryTables
 
 
 class FlowDeployment:
-    _shared: dict = {}
-
-    @classmethod
-    def shared(cls, spark: SparkSession, tables_folder: str, incoming: str = DEFAULT_INCOMING) -> "FlowDeployment":
-        """One deployment object per session and folder, so reports share its stages."""
-        key = (id(spark), tables_folder, incoming)
-        found = cls._shared.get(key)
-        if found is None or found.spark is not spark:
-            found = cls(spark, tables_folder, incoming)
-            cls._shared[key] = found
-        return found
+    """One deployment's tables and stages, as they are when this object is made.
+
+    Stages are worked out once for each object; make a new one to see new deliveries.
+    """
 
     def __init__(self, spark: SparkSession, tables_folder: str, incoming: str = DEFAULT_INCOMING):
         self.spark = spark

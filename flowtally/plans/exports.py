@@ -42,7 +42,7 @@ def lookup_refresh(spark: SparkSession, folder: str, store_root: str | None = No
     the previous version in place. The result is the hosts table in force
     after the last delivery.
     """
-    d = FlowDeployment.shared(spark, folder)
+    d = FlowDeployment(spark, folder)
     store = FlowStore(spark, store_root or fresh_folder(spark, "lookup-state"))
     status = lookups.lookup_status(d.lookup_files, d.lookup_lines)
     # One row per lookup delivery: a handful, replayed in order on the driver.

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.timecols import utc_date
 from flowtally.operators.ingest import TapImport
-from flowtally.operators.rollup import merge_state
+from flowtally.operators.rollup import check_overflow, flow_totals, merge_state
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 from flowtally.session import fresh_folder
-from flowtally.sources.flowstore import Commit, FlowStore, RunInterrupted
+from flowtally.sources.flowstore import Added, Commit, FlowStore, RunInterrupted
 from flowtally.sources.flowstore import LEDGER_SCHEMA
 
+# Parts of the flow state that readers add up before a run writes it whole again.
+MOST_PARTS = 24
 QUARANTINE_COLUMNS = ["file_id", "line_no", "reason"]
 
 
@@ -34,6 +36,15 @@ class RunResult:
     failed: DataFrame
 
 
+def _new_state(store: FlowStore, rollup: DataFrame) -> DataFrame | Added:
+    """What a run writes: its own totals only, or now and then the whole state in one part again."""
+    if 0 < len(store.flow_parts()) < MOST_PARTS:
+        added = flow_totals(rollup)
+        check_overflow(store.flows(), added)
+        return Added(added.select(*STATE_COLUMNS))
+    return merge_state(store.flows(), rollup)
+
+
 def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
                incoming: str = DEFAULT_INCOMING, batch_id: int | None = None,
                interrupt_after: str | None = None,
@@ -42,7 +53,8 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
 
     ``extra_outputs`` is an optional function ``(run, store) -> dict`` of
     further per-run DataFrames to commit alongside (used by the streaming
-    reports). Nothing is committed when no delivery counts. ``prepared`` is
+    reports). Nothing is committed when no delivery counts and none fails that
+    was not reported before. ``prepared`` is
     an already built run over the same deliveries, usable when the store is
     still empty (its prior ledger is then empty too).
     """
@@ -56,20 +68,23 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
         run = TapImport(tap_files, tap_lines, incoming, prior_ledger=prior_ledger, materialize=True)
     failed = run.new_candidates.where(F.col("fail_reason").isNotNull())
     new_ledger = run.ledger
+    failures = failed.select("file_id", "file_name", "file_token", "arrived_at", "fail_reason")
+    reports = {"quarantine": run.rejected_lines.select(*QUARANTINE_COLUMNS), "failed": failures}
     if new_ledger.isEmpty():
-        if extra_outputs is None:
+        known = store.output_history("failed")
+        unknown = failures if known is None else failures.join(known.select("file_id"), "file_id", "left_anti")
+        if extra_outputs is None and unknown.isEmpty():
             return RunResult(run, None, failed)
         # Nothing counted, but the per-run reports still belong to this batch.
-        outputs = store.state_outputs()
-        outputs.update(extra_outputs(run, store))
+        outputs = store.state_outputs() | reports
+        if extra_outputs is not None:
+            outputs.update(extra_outputs(run, store))
         commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
         return RunResult(run, commit, failed)
     outputs = {
-        "flows": merge_state(store.flows(), run.rollup),
+        "flows": _new_state(store, run.rollup),
         "ledger": prior_ledger.unionByName(new_ledger.select(*LEDGER_SCHEMA.fieldNames())),
-        "quarantine": run.rejected_lines.select(*QUARANTINE_COLUMNS),
-        "failed": failed.select("file_id", "file_name", "file_token", "arrived_at", "fail_reason"),
-    }
+    } | reports
     if extra_outputs is not None:
         outputs.update(extra_outputs(run, store))
     commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
@@ -94,7 +109,7 @@ def import_flows(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOM
     Without ``state_root`` a fresh store under the session's work folder is
     used; with one, a rerun imports only what is new and changes nothing else.
     """
-    d = FlowDeployment.shared(spark, folder, incoming)
+    d = FlowDeployment(spark, folder, incoming)
     store = FlowStore(spark, state_root or fresh_folder(spark, "flow-state"))
     import_run(store, d.tap_files, d.tap_lines, incoming, prepared=d.run)
     return store.flows()
@@ -114,7 +129,7 @@ def flow_state_upsert(spark: SparkSession, folder: str, cutoff: datetime | None
     """
     from flowtally.plans.queries import arrival_midpoint
 
-    d = FlowDeployment.shared(spark, folder, incoming)
+    d = FlowDeployment(spark, folder, incoming)
     cutoff = cutoff or arrival_midpoint(d.tap_files)
     store = FlowStore(spark, fresh_folder(spark, "flow-state"))
     before = F.col("arrived_at") < F.lit(cutoff)
@@ -131,7 +146,7 @@ def import_resume_after_stop(spark: SparkSession, folder: str, runs: int = 4,
     The result equals a single clean import: the stopped attempt's folders
     are never committed, so no window is counted twice or lost.
     """
-    d = FlowDeployment.shared(spark, folder, incoming)
+    d = FlowDeployment(spark, folder, incoming)
     bounds = d.tap_files.agg(
         F.min(F.unix_micros("arrived_at")).alias("lo"), F.max(F.unix_micros("arrived_at")).alias("hi")
     ).first()
@@ -153,7 +168,7 @@ def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT
     Each run imports only windows the ledger lacks; the rerun finds nothing
     new and commits nothing. The final state equals one import of everything.
     """
-    d = FlowDeployment.shared(spark, folder, incoming)
+    d = FlowDeployment(spark, folder, incoming)
     months = [
         r[0] for r in d.tap_files.select(F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM").alias("m"))
         .distinct().orderBy("m").collect()

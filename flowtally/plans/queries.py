@@ -35,7 +35,7 @@ from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 
 
 def _deployment(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING) -> FlowDeployment:
-    return FlowDeployment.shared(spark, folder, incoming)
+    return FlowDeployment(spark, folder, incoming)
 
 
 def arrival_midpoint(tap_files: DataFrame) -> datetime:
@@ -270,10 +270,12 @@ def address_hostname_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_label_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Flow addresses whose hostname changed with the latest hosts file."""
+    """Flow addresses whose hostname changed with the latest hosts file; none if it is the first that loads."""
     d = _deployment(spark, folder)
+    # A handful of deliveries; an empty previous list still counts as one.
+    has_previous = lookups.loadable_hosts(d.lookup_files).count() > 1
     previous = lookups.load_hosts(d.lookup_files, d.lookup_lines, which="previous")
-    return traffic.host_label_changes(d.flows, previous, d.hosts)
+    return traffic.host_label_changes(d.flows, previous, d.hosts).where(F.lit(has_previous))
 
 
 def unlabelled_addresses(spark: SparkSession, folder: str) -> DataFrame:

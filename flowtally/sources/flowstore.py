@@ -24,6 +24,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from flowtally.operators.rollup import combined_totals
 from flowtally.schema import STATE_COLUMNS
 
 STATE_SCHEMA = T.StructType(
@@ -69,6 +70,13 @@ class RunInterrupted(RuntimeError):
     """Raised by a run asked to stop at a given step (used to exercise recovery)."""
 
 
+@dataclass
+class Added:
+    """Flow totals to add to the committed state, whose own files stay as they are."""
+
+    rows: DataFrame
+
+
 @dataclass
 class Commit:
     version: int
@@ -134,7 +142,16 @@ class FlowStore:
 
     def flows(self) -> DataFrame:
         """The committed flow state (running totals per flow key)."""
-        return self._read(self.latest(), "flows", STATE_SCHEMA).select(*STATE_COLUMNS)
+        parts = self.flow_parts()
+        if not parts:
+            return self.spark.createDataFrame([], STATE_SCHEMA).select(*STATE_COLUMNS)
+        stored = self.spark.read.schema(STATE_SCHEMA).parquet(*parts)
+        return (stored if len(parts) == 1 else combined_totals(stored)).select(*STATE_COLUMNS)
+
+    def flow_parts(self) -> list[str]:
+        """Folders whose totals add up to the committed state: one full version, then what was added since."""
+        commit = self.latest()
+        return commit.outputs["flows"].split("\n") if commit else []
 
     def ledger(self) -> DataFrame:
         """The committed ledger (one row per imported window)."""
@@ -156,13 +173,14 @@ class FlowStore:
 
     # -- writing -----------------------------------------------------------------
 
-    def commit(self, outputs: dict[str, DataFrame | str], batch_id: int | None = None,
+    def commit(self, outputs: dict[str, DataFrame | Added | str], batch_id: int | None = None,
                interrupt_after: str | None = None) -> Commit:
         """Write ``outputs`` to fresh folders, then record them as the next version.
 
         ``outputs`` must include ``flows`` and ``ledger``, the full new state;
         other names are per-run outputs kept for history. A value may be the
-        path of an already committed folder, which is carried forward as is.
+        path of an already committed folder, which is carried forward as is,
+        and the flows may be :class:`Added` rows.
         ``interrupt_after`` names an output after whose write the run stops
         without committing.
         """
@@ -174,9 +192,11 @@ class FlowStore:
             if isinstance(df, str):
                 written[name] = df
                 continue
+            added = isinstance(df, Added)
+            df = df.rows if added else df
             path = f"{self.root}/{name}/v={version:06d}-{run_id}"
             df.write.mode("errorifexists").parquet(path)
-            written[name] = path
+            written[name] = f"{previous.outputs[name]}\n{path}" if added else path
             if interrupt_after == name:
                 raise RunInterrupted(f"stopped after writing {name} of version {version}")
         record = self.spark.createDataFrame(

@@ -33,6 +33,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Splits of a table that is small enough to be dealt out anew, about a gigabyte.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core on a scan that arrives in fewer splits than cores.
 
@@ -41,7 +45,7 @@ def spread(df: DataFrame) -> DataFrame:
     task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 

@@ -14,7 +14,7 @@ from flowtally.plans.deployment import FlowDeployment
 
 @pytest.fixture(scope="module")
 def dep(spark, medium_folder):
-    return FlowDeployment.shared(spark, medium_folder)
+    return FlowDeployment(spark, medium_folder)
 
 
 def test_approx_distinct_sources(spark, medium_folder):

@@ -76,7 +76,8 @@ def test_failed_file_retried_when_repaired(spark, scratch):
     first = FlowDeployment(spark, d.write(os.path.join(scratch, "one")))
     store = FlowStore(spark, os.path.join(scratch, "state"))
     result = import_run(store, first.tap_files, first.tap_lines)
-    assert result.commit is None and result.failed.count() == 1
+    assert result.failed.count() == 1 and store.flows().isEmpty() and store.ledger().isEmpty()
+    assert import_run(store, first.tap_files, first.tap_lines).commit is None
     d.tap("TAP_2026-01-01_00-00_00-15.csv", [line], arrived="2026-01-01T05:00:00")
     second = FlowDeployment(spark, d.write(os.path.join(scratch, "two")))
     import_run(store, second.tap_files, second.tap_lines)
