@@ -34,8 +34,9 @@ from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 
 
-def _deployment(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING) -> FlowDeployment:
-    return FlowDeployment(spark, folder, incoming)
+def _deployment(spark: SparkSession, folder: str | FlowDeployment, incoming: str = DEFAULT_INCOMING) -> FlowDeployment:
+    """Reports take a folder, or a deployment whose finished stages the caller wants to share between them."""
+    return folder if isinstance(folder, FlowDeployment) else FlowDeployment(spark, folder, incoming)
 
 
 def arrival_midpoint(tap_files: DataFrame) -> datetime:

@@ -17,9 +17,9 @@ def dep(spark, medium_folder):
     return FlowDeployment(spark, medium_folder)
 
 
-def test_approx_distinct_sources(spark, medium_folder):
-    approx = {(r.dst, r.dport): r.sources for r in q.approx_distinct_sources_per_destination(spark, medium_folder).collect()}
-    exact = {(r.dst, r.dport): r.sources for r in q.distinct_sources_per_destination(spark, medium_folder).collect()}
+def test_approx_distinct_sources(spark, medium_folder, dep):
+    approx = {(r.dst, r.dport): r.sources for r in q.approx_distinct_sources_per_destination(spark, dep).collect()}
+    exact = {(r.dst, r.dport): r.sources for r in q.distinct_sources_per_destination(spark, dep).collect()}
     assert approx.keys() == exact.keys()
     close = sum(1 for k in exact if abs(approx[k] - exact[k]) <= 0.1 * exact[k])
     assert close >= 0.95 * len(exact) and min(approx.values()) >= 1
@@ -29,7 +29,7 @@ def test_approx_quantiles_ranks(spark, medium_folder, dep):
     values = defaultdict(list)
     for r in dep.run.rollup.select("application", "total_volume").collect():
         values[r.application].append(r.total_volume)
-    for r in q.approx_volume_quantiles_per_application(spark, medium_folder).collect():
+    for r in q.approx_volume_quantiles_per_application(spark, dep).collect():
         vals = sorted(values[r.application])
         n = len(vals)
         assert r.n == n
@@ -43,7 +43,7 @@ def test_heavy_hitters(spark, medium_folder, dep):
     positive = kept.where(F.col("total_value") > 0)
     exact = {r.src: r.v for r in positive.groupBy("src").agg(F.sum("total_value").alias("v")).collect()}
     total = sum(exact.values())
-    got = {r.src: r.est_volume for r in q.approx_top_talkers(spark, medium_folder).collect()}
+    got = {r.src: r.est_volume for r in q.approx_top_talkers(spark, dep).collect()}
     for src, volume in exact.items():
         if volume >= 0.01 * total:
             assert src in got
@@ -101,7 +101,7 @@ def test_pagerank_against_power_iteration(dep):
 
 
 def test_hops_against_bfs(spark, medium_folder, dep):
-    got = {r.address_int: r.hops for r in q.lateral_hops(spark, medium_folder).collect()}
+    got = {r.address_int: r.hops for r in q.lateral_hops(spark, dep).collect()}
     adjacency = defaultdict(set)
     for r in dep.flows.select("src_int", "dst_int").collect():
         adjacency[r.src_int].add(r.dst_int)
@@ -121,7 +121,7 @@ def test_hops_against_bfs(spark, medium_folder, dep):
 
 
 def test_classifier_beats_port_baseline(spark, medium_folder, dep):
-    predictions = q.application_classifier(spark, medium_folder)
+    predictions = q.application_classifier(spark, dep)
     train, test = models.split_by_fingerprint(dep.flows)
     counts = defaultdict(lambda: defaultdict(int))
     overall = defaultdict(int)
@@ -143,12 +143,12 @@ def test_classifier_beats_port_baseline(spark, medium_folder, dep):
 def test_distinct_flows_per_day(spark, medium_folder, dep):
     exact = {r.day: r.n for r in dep.run.rollup.groupBy(F.to_date("start_ts").alias("day")).agg(
         F.countDistinct("src", "dst", "application", "dport").alias("n")).collect()}
-    got = {r.day: r.flows for r in q.approx_distinct_flows_per_day(spark, medium_folder).collect()}
+    got = {r.day: r.flows for r in q.approx_distinct_flows_per_day(spark, dep).collect()}
     assert got.keys() == exact.keys()
     assert sum(1 for d in exact if abs(got[d] - exact[d]) <= 0.05 * exact[d]) >= 0.95 * len(exact)
 
 
-def test_sketch_merge_is_exact_for_few_keys(spark):
+def test_sketch_merge_is_exact_for_few_keys(spark, dep):
     # Made-up volumes for the test: fewer keys than counters, so nothing is dropped.
     df = spark.createDataFrame([("a", 5), ("b", 3), ("a", 2), ("c", 1)] * 10, "src string, v bigint").repartition(3)
     got = {r.src: r.est_volume for r in sketches.heavy_hitters(df, "src", "v", counters=10).collect()}

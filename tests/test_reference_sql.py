@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from support import duckdb_rows, normalized, spark_rows, diff
 
+from flowtally.plans.deployment import FlowDeployment
 from flowtally.plans import exports, imports
 from flowtally.plans import queries as q
 from flowtally.plans.reference_sql import all_queries
@@ -83,10 +84,17 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def deployment(spark, sample_folder):
+    return FlowDeployment(spark, sample_folder)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sample_folder, name):
+def test_matches_reference_sql(spark, sample_folder, deployment, name):
     sql = all_queries()[name]
     columns, expected = duckdb_rows(sample_folder, sql)
-    got_columns, got = spark_rows(QUERIES[name](spark, sample_folder))
+    query = QUERIES[name]
+    # Reports share one deployment's stages; imports and streams read the folder.
+    got_columns, got = spark_rows(query(spark, deployment if query.__module__ == q.__name__ else sample_folder))
     assert got_columns == columns
     assert normalized(got) == normalized(expected), diff(expected, got)
