@@ -103,6 +103,8 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
         return "header not ended"
     fields = _fields(data[at:head_end])
     size = fields.get("content-length", "")
+    if not fields.get("warc-type") or not fields.get("warc-record-id"):
+        return "no record type or id"
     if not re.fullmatch("[0-9]{1,18}", size):
         return "no content length"
     begin, end = head_end + 4, head_end + 4 + int(size)
