@@ -185,7 +185,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, percent: int =
         "jaccard-pivots",
     )
     members = saved(
-        signed.join(broadcast_if_bounded(pivots, pivots.count()), "signature").select("pivot", "set", "n_shingles").distinct(),
+        signed.join(pivots, "signature").select("pivot", "set", "n_shingles").distinct(),
         "jaccard-regions",
     )
     links = saved(_links(texts, rows, members, shingle_words, percent), "jaccard-links")
