@@ -27,7 +27,7 @@ from flowtally.llm.work import map_batches
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 1_500_000  # kept between batches, about 60 MB
+KNOWN_WORDS = 600_000  # kept between batches, about 25 MB
 LONG_WORD = 64  # characters; longer ones are merged with a heap
 NONE = np.iinfo(np.int64).max
 PACKED = 5  # characters of 12 bits in one sort key
@@ -291,11 +291,9 @@ def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFra
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            for at in range(0, max(len(batch), 1), 1000):
-                part = batch.slice(at, 1000)
-                tokens = encoder.encode(part.column(1))
-                same = pc.equal(encoder.decode(tokens), pc.fill_null(part.column(1), ""))
-                yield pa.record_batch({"doc_id": part.column(0), "tokens": tokens, "round_trip": same})
+            tokens = encoder.encode(batch.column(1))
+            same = pc.equal(encoder.decode(tokens), pc.fill_null(batch.column(1), ""))
+            yield pa.record_batch({"doc_id": batch.column(0), "tokens": tokens, "round_trip": same})
 
     columns = documents.select(F.col("doc_id").cast("long"), "text")
     return map_batches(columns, encoded, "doc_id bigint, tokens array<int>, round_trip boolean")

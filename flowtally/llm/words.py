@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes handled at once; one longer text is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SPACES = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15
 FOLD = np.arange(256, dtype=np.uint8)

@@ -16,6 +16,9 @@ from flowtally.session import fresh_folder
 PACKAGE = Path(__file__).resolve().parent.parent
 _SHIPPED: set[str] = set()
 
+# Rows that a Python function holds results for at once.
+BATCH_ROWS = 1000
+
 # Rows that one task numbers; more rows get more buckets, not larger ones.
 ROWS_PER_BUCKET = 200_000
 
@@ -51,10 +54,17 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package sent to the executors once a session, for functions that use its modules."""
+    """``df.mapInArrow`` in batches of ``BATCH_ROWS`` at most, for functions that use this package's modules.
+
+    The package is sent to the executors once a session.
+    """
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SHIPPED:
         archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
         context.addPyFile(archive)
         _SHIPPED.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
+
+    return df.mapInArrow(in_parts, schema)
