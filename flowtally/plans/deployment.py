@@ -19,6 +19,7 @@ from flowtally.operators.enrich import enriched_flows
 from flowtally.operators.ingest import TapImport
 from flowtally.schema import DEFAULT_INCOMING
 from flowtally.session import ensure_checkpoint_dir
+from flowtally.sources.folder import DeliveryFolders
 from flowtally.sources.tables import DeliveryTables
 
 
@@ -26,12 +27,15 @@ class FlowDeployment:
     """One deployment's tables and stages, as they are when this object is made.
 
     Stages are worked out once for each object; make a new one to see new deliveries.
+    ``tables`` is the folder of the delivery tables, or the :class:`DeliveryFolders`
+    of a deployment that keeps real files; these name their own ``incoming`` folder.
     """
 
-    def __init__(self, spark: SparkSession, tables_folder: str, incoming: str = DEFAULT_INCOMING):
+    def __init__(self, spark: SparkSession, tables: str | DeliveryFolders, incoming: str = DEFAULT_INCOMING):
         self.spark = spark
-        self.tables = DeliveryTables(spark, tables_folder)
-        self.incoming = incoming
+        real_files = isinstance(tables, DeliveryFolders)
+        self.tables = tables if real_files else DeliveryTables(spark, tables)
+        self.incoming = tables.incoming if real_files else incoming
         self._runs_before: dict = {}
 
     @cached_property

@@ -23,6 +23,7 @@ from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 from flowtally.session import fresh_folder
 from flowtally.sources.flowstore import Added, Commit, FlowStore, RunInterrupted
 from flowtally.sources.flowstore import LEDGER_SCHEMA
+from flowtally.sources.folder import DeliveryFolders
 
 # Parts of the flow state that readers add up before a run writes it whole again.
 MOST_PARTS = 24
@@ -102,16 +103,17 @@ def run_until_committed(store: FlowStore, tap_files: DataFrame, tap_lines: DataF
 
 # -- reports over a committed state ---------------------------------------------
 
-def import_flows(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING,
+def import_flows(spark: SparkSession, folder: str | DeliveryFolders, incoming: str = DEFAULT_INCOMING,
                  state_root: str | None = None) -> DataFrame:
     """Import every delivery into a flow state and return the committed totals.
 
+    ``folder`` holds the delivery tables, or names the folders of real files.
     Without ``state_root`` a fresh store under the session's work folder is
     used; with one, a rerun imports only what is new and changes nothing else.
     """
     d = FlowDeployment(spark, folder, incoming)
     store = FlowStore(spark, state_root or fresh_folder(spark, "flow-state"))
-    import_run(store, d.tap_files, d.tap_lines, incoming, prepared=d.run)
+    import_run(store, d.tap_files, d.tap_lines, d.incoming, prepared=d.run)
     return store.flows()
 
 

@@ -1,4 +1,4 @@
-"""Read a real folder of delivered CSV files into the delivery-table shape.
+"""Read real folders of delivered CSV files into the delivery-table shape.
 
 A deployment that lands files on a shared file system (rather than recording
 them in ``tap_files`` / ``tap_lines``) can point the jobs at the folder
@@ -10,49 +10,82 @@ one quarter hour of one tap), and files are spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.sources.tables import LOOKUP_FILES_COLUMNS
+
+LINE_END = r"\r?\n"
+
 
-def read_delivery_folder(spark: SparkSession, folder: str, recursive: bool = True,
-                         first_id: int = 1) -> tuple[DataFrame, DataFrame]:
-    """``(files, lines)`` shaped like ``tap_files`` and ``tap_lines`` for ``folder``.
+def read_delivery_folder(spark: SparkSession, folder: str, recursive: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(files, lines)`` shaped like ``tap_files`` and ``tap_lines`` for a folder or one file.
 
-    ``file_id`` numbers the files by path from ``first_id``; ``arrived_at`` is
-    the file's modification time. Lines keep their text without the newline.
+    ``file_id`` is a hash of the path, so a file keeps its id whatever else
+    arrives; ``arrived_at`` is its modification time. Lines keep their text
+    without the newline.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", recursive)
-        .text(folder, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("byte_size"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("content"),
-        )
-    )
-    raw = raw.withColumn("path", F.regexp_replace(F.col("path"), r"\Afile:", ""))
-    # Number the files on the listing alone (one small row per file), then
-    # attach the ids to the contents.
-    listing = raw.select("path").distinct()
-    ids = listing.withColumn("file_id", F.row_number().over(Window.orderBy("path")) + F.lit(first_id - 1))
-    numbered = raw.join(ids, "path")
-    lines = numbered.select(
-        "file_id", F.posexplode(F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n", -1)).alias("pos", "line")
+    raw = spark.read.option("recursiveFileLookup", recursive).text(folder, wholetext=True).select(
+        F.regexp_replace("_metadata.file_path", r"\Afile:", "").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("byte_size"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("content"),
+    ).withColumn("file_id", F.xxhash64("path"))
+    files = raw.select(
+        "file_id", "path", "file_name",
+        F.when(F.col("byte_size") > 0, F.split("content", LINE_END, 2)[0]).alias("header"),
+        "byte_size", "arrived_at",
     )
-    files = numbered.join(
-        lines.where(F.col("pos") == 0).select("file_id", F.col("line").alias("header")), "file_id", "left"
-    ).select(
-        F.col("file_id").cast("bigint"),
-        "path",
-        "file_name",
-        F.when(F.col("byte_size") > 0, F.col("header")).alias("header"),
-        "byte_size",
-        "arrived_at",
+    lines = raw.select(
+        "file_id", F.posexplode(F.split(F.regexp_replace("content", LINE_END + r"\z", ""), LINE_END, -1)).alias("pos", "line")
     )
-    data = lines.where(F.col("pos") > 0).select(
-        F.col("file_id").cast("bigint"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-    return files, data
+    return files, lines.where("pos > 0").select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+class DeliveryFolders:
+    """The four delivery tables of a deployment that keeps its files as they came.
+
+    ``incoming`` is the watched folder of window files; only files directly in
+    it count. ``hosts`` and ``dest_map`` are lookup CSV files, or folders of
+    them of which the one that arrived last is in force. The folders are listed
+    once for each object; make a new one to see new files.
+    """
+
+    def __init__(self, spark: SparkSession, incoming: str, hosts: str, dest_map: str):
+        self.spark = spark
+        self.incoming = incoming.rstrip("/") + "/"
+        self._lookup_paths = {"hosts": hosts, "dest_map": dest_map}
+
+    @cached_property
+    def _tap(self) -> tuple[DataFrame, DataFrame]:
+        files, lines = read_delivery_folder(self.spark, self.incoming, recursive=False)
+        # The store may spell the folder in another way than the caller did.
+        return files.withColumn("path", F.concat(F.lit(self.incoming), "file_name")), lines
+
+    @cached_property
+    def _lookups(self) -> tuple[DataFrame, DataFrame]:
+        (hosts, host_lines), (maps, map_lines) = (
+            (files.withColumn("kind", F.lit(kind)).select(*LOOKUP_FILES_COLUMNS), lines)
+            for kind, path in self._lookup_paths.items()
+            for files, lines in [read_delivery_folder(self.spark, path)]
+        )
+        return hosts.unionByName(maps), host_lines.unionByName(map_lines)
+
+    @property
+    def tap_files(self) -> DataFrame:
+        return self._tap[0]
+
+    @property
+    def tap_lines(self) -> DataFrame:
+        return self._tap[1]
+
+    @property
+    def lookup_files(self) -> DataFrame:
+        return self._lookups[0]
 
+    @property
+    def lookup_lines(self) -> DataFrame:
+        return self._lookups[1]

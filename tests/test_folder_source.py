@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+from test_golden import EXPECTED_CSV, walkthrough_files
+
+from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import TapImport
-from flowtally.sources.folder import read_delivery_folder
+from flowtally.plans.deployment import FlowDeployment
+from flowtally.plans.imports import import_flows
+from flowtally.sources.export import export_report
+from flowtally.sources.folder import DeliveryFolders, read_delivery_folder
 
 HEADER = "Source Address,Destination Address,Application,Destination Port,Total Volume,Dest to Src Volume,Src to Dest Volume"
 
@@ -31,3 +38,27 @@ def test_folder_files_and_lines(spark, scratch):
     totals = run.totals.collect()
     assert [(r.src, r.total_volume) for r in totals] == [("10.0.0.1", 10)]
     assert {r.file_token for r in run.ledger.collect()} == {"2026-01-01_00-00_00-15", "2026-01-01_00-15_00-30"}
+
+
+def test_real_files_to_exported_csv(spark, scratch):
+    folders = DeliveryFolders(spark, *walkthrough_files(scratch))
+    out = os.path.join(scratch, "export")
+    export_report(report_order(FlowDeployment(spark, folders).report), out, "csv", single_file=True)
+    [part] = glob.glob(os.path.join(out, "part-*.csv"))
+    with open(part, encoding="utf-8") as handle:
+        assert handle.read().splitlines() == EXPECTED_CSV
+
+
+def test_later_files_join_the_state_and_leave_ids_alone(spark, scratch):
+    paths = walkthrough_files(scratch)
+    state = os.path.join(scratch, "state")
+    total = lambda: import_flows(spark, DeliveryFolders(spark, *paths), state_root=state).groupBy().sum("total_volume").first()[0]
+    ids = lambda: {r.file_name: r.file_id for r in DeliveryFolders(spark, *paths).tap_files.collect()}
+    before = ids()
+    assert total() == 35200
+    assert total() == 35200
+    # A made-up window whose name sorts before the others.
+    with open(os.path.join(paths[0], "TAP_2025-09-01_00-00_00-15.csv"), "w") as f:
+        f.write(HEADER + "\n10.0.0.1,10.0.0.2,A,1,5,2,3\n")
+    assert total() == 35205
+    assert before.items() < ids().items()

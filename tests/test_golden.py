@@ -28,7 +28,7 @@ EXPECTED_CSV = [
 ]
 
 
-def walkthrough(folder: str) -> str:
+def walkthrough_deliveries() -> Deliveries:
     d = Deliveries()
     d.lookup("hosts", "Address,Hostname", ["10.1.1.1,SERVER1", "10.2.2.2,SERVER2", "192.168.1.0/24,Site1-LAN"])
     d.lookup("dest_map", "Destination Address,Destintation Port,AppName",
@@ -38,7 +38,27 @@ def walkthrough(folder: str) -> str:
           arrived="2025-09-25T00:16:00")
     d.tap(B, ["10.1.1.1,10.2.2.2,TCP_OTHER,10022,15000,14500,500", "192.168.1.15,10.1.1.1,HTTPS,443,15000,14500,500"],
           arrived="2025-09-26T14:46:00")
-    return d.write(folder)
+    return d
+
+
+def walkthrough(folder: str) -> str:
+    return walkthrough_deliveries().write(folder)
+
+
+def walkthrough_files(folder: str) -> tuple[str, str, str]:
+    """The same deliveries as real files: the watched folder, the hosts file and the destination map."""
+    d = walkthrough_deliveries()
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    texts = {r[0]: [] for r in d.tap_files + d.lookup_files}
+    for file_id, _, line in d.tap_lines + d.lookup_lines:
+        texts[file_id].append(line)
+    paths = {r[0]: (os.path.join(incoming, r[2]), r[3]) for r in d.tap_files}
+    paths |= {r[0]: (os.path.join(folder, r[3]), r[4]) for r in d.lookup_files}
+    for file_id, (path, header) in paths.items():
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *texts[file_id]]) + "\n")
+    return incoming, os.path.join(folder, "hosts.csv"), os.path.join(folder, "dest_app_map.csv")
 
 
 def test_report_rows_and_order(spark, scratch):
