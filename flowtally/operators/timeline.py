@@ -218,8 +218,16 @@ def overlapping_windows(ledger: DataFrame) -> DataFrame:
 def late_deliveries(ledger: DataFrame, tap_files: DataFrame, threshold_s: int = 3600) -> DataFrame:
     arrivals = tap_files.select("file_id", "arrived_at")
     joined = ledger.select("file_id", "file_token", "end_ts").join(arrivals, "file_id")
-    earlier = Window.orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = joined.withColumn("_prior_end", F.max("end_ts").over(earlier))
+    # Days are ordered one by one; what came before a day is one row for each.
+    joined = joined.withColumn("_day", utc_date(F.col("arrived_at")))
+    days = joined.groupBy("_day").agg(F.max("end_ts").alias("_end")).select(
+        F.col("_day").alias("_of_day"),
+        F.max("_end").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_days_end"),
+    )
+    earlier = Window.partitionBy("_day").orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    with_prior = joined.withColumn("_day_end", F.max("end_ts").over(earlier)).join(
+        days, F.col("_day").eqNullSafe(F.col("_of_day"))
+    ).withColumn("_prior_end", F.greatest("_day_end", "_days_end"))
     lateness = whole_seconds_between(F.col("arrived_at"), F.col("end_ts"))
     out_of_order = F.coalesce(F.col("_prior_end") > F.col("end_ts"), F.lit(False))
     result = with_prior.select(
