@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.hashed_counts import bucket_counts
@@ -34,6 +34,8 @@ FREQUENCY_BITS = 16
 # Blocks beyond the number needed, so that common and empty ones can be left out.
 SPARE_BLOCKS = 0.3
 RING_GROWTH = 1.5
+# Sets that a task remembers, to sign exact copies once; copies of others are only signed again.
+MAX_REMEMBERED = 1_000_000
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -64,15 +66,21 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def _rings(size: int, percent: int) -> tuple[tuple[int, int], ...]:
-    """The rings that a set of this size belongs to, each with the most shingles a linked pair may differ in."""
+def _rings(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
+    """The rings that a set of this size belongs to: start, number of blocks, and how many shingles it may differ in.
+
+    The smaller set of a pair decides the ring. Where nothing may differ, only equal sets link.
+    """
     rings, low = [], 1
     while low <= size:
         high = max(low, int(low * RING_GROWTH) - 1)
-        differing = high * (100 - percent) // percent
-        # Its smallest partner lies in this ring; where nothing may differ, only equal sets link.
+        if size <= high:
+            differing = size * (100 - percent) // percent
+        else:
+            differing = (size + high) * (100 - percent) // (100 + percent)
         if high >= -(-percent * size // 100) and differing:
-            rings.append((low, differing))
+            most = high * (100 - percent) // percent
+            rings.append((low, int((most + 1) * (1 + SPARE_BLOCKS)) + 1, differing))
         low = high + 1
     return tuple(rings)
 
@@ -82,13 +90,12 @@ def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.
 
     A pair differing in d shingles agrees in all but d blocks. Both sets sort
     their blocks in one order, rarest first and empty ones last; then the first
-    d + 1 of each must have one in common.
+    d + 1 or more of each must have one in common.
     """
     found = []
     common = frequency[_bucket(shingles)]
     spread = mixed(shingles)
-    for ring, differing in _rings(len(shingles), percent):
-        blocks = int((differing + 1) * (1 + SPARE_BLOCKS)) + 1
+    for ring, blocks, differing in _rings(len(shingles), percent):
         block = (spread % np.uint64(blocks)).astype(np.int64)
         # Exact sums of both halves: each stays far below 2**53.
         low = np.bincount(block, (spread & np.uint64(0xFFFFFFFF)).astype(np.float64), blocks).astype(np.uint64)
@@ -164,14 +171,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, percent: int =
     frequency = spark.sparkContext.broadcast(bucket_counts(texts.select("text"), buckets, 1 << FREQUENCY_BITS))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), shingle_words))
-            marks = [signatures(s, percent, frequency.value).astype(np.int64) for s in sets]
+            hashes = [set_hash(s) if len(s) else None for s in sets]
+            marks = []
+            for own, shingles in zip(hashes, sets):
+                # Exact copies within a task need no signatures of their own.
+                new = own is not None and own not in signed
+                marks.append(signatures(shingles, percent, frequency.value).astype(np.int64) if new else np.empty(0, np.int64))
+                if new and len(signed) < MAX_REMEMBERED:
+                    signed.add(own)
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column(0),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
+                "set": pa.array(hashes, pa.int64()),
                 "signatures": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *marks]))),
             })
 
@@ -179,15 +194,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, percent: int =
         map_batches(texts, described, "doc_id bigint, n_shingles bigint, set bigint, signatures array<bigint>"), "jaccard-sets"
     )
     rows = described_rows.drop("signatures")
-    signed = described_rows.select("set", "n_shingles", F.explode("signatures").alias("signature"))
-    pivots = saved(
-        signed.groupBy("signature").agg(F.min("set").alias("pivot"), F.max("set").alias("other")).where("pivot <> other").drop("other"),
-        "jaccard-pivots",
-    )
-    members = saved(
-        signed.join(pivots, "signature").select("pivot", "set", "n_shingles").distinct(),
-        "jaccard-regions",
-    )
+    signed = described_rows.select("set", F.explode("signatures").alias("signature"))
+    # One shuffle of the signatures. A set has many, so even a large group of near copies spreads over many of them.
+    holders = Window.partitionBy("signature")
+    shared = signed.withColumns({"pivot": F.min("set").over(holders), "other": F.max("set").over(holders)}).where("pivot <> other")
+    sizes = rows.where("set is not null").select("set", "n_shingles").distinct()
+    members = saved(shared.select("pivot", "set").distinct().join(sizes, "set"), "jaccard-regions")
     links = saved(_links(texts, rows, members, shingle_words, percent), "jaccard-links")
     roots = component_roots(links).withColumnRenamed("node", "set")
     smallest = rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
@@ -211,25 +223,20 @@ def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, shingle_words:
     )
     chosen = texts.join(broadcast_if_bounded(wanted, wanted.count()), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), shingle_words) if len(s)]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            values = np.concatenate([np.empty(0, np.uint64), *sets]).astype(np.int64)
-            yield pa.record_batch({
-                "set": pa.array([set_hash(s) for s in sets], pa.int64()),
-                "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-            })
+            hashes = pa.array([set_hash(s) if len(s) else None for s in shingle_sets(batch.column(0), shingle_words)], pa.int64())
+            yield pa.record_batch({"set": hashes, "text": batch.column(0)})
 
-    sets = map_batches(chosen.select("text"), shingled, "set bigint, shingles array<bigint>").dropDuplicates(["set"])
+    # Texts take less room in a shuffle than their shingles, which do not compress.
+    sets = map_batches(chosen.select("text"), named, "set bigint, text string").dropDuplicates(["set"])
 
     def joined(region: pa.Table) -> pa.Table:
-        region = region.sort_by("set")
-        lists = region.column("shingles").combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy()))).astype(np.int64)
+        region = region.select(["set", "text"]).sort_by("set").combine_chunks()
+        shingles = [s for chunk in region.column("text").chunks for s in shingle_sets(chunk, shingle_words)]
+        offsets = np.cumsum([0, *map(len, shingles)])
         ids = region.column("set").to_numpy()
-        found = np.array(region_links(lists.flatten().to_numpy(), offsets, percent), np.int64).reshape(-1, 2)
+        found = np.array(region_links(np.concatenate(shingles), offsets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
     return cells.join(sets, "set").groupBy("pivot", "part", "with").applyInArrow(joined, "a bigint, b bigint").distinct()
