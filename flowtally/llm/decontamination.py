@@ -2,8 +2,9 @@
 
 Benchmark texts are normalised to lower-case words and cut into windows of 13
 words; an Aho-Corasick automaton over all windows reads every document once and
-reports each occurrence. Hits are counted in words and mapped back to positions
-in the original text.
+reports each occurrence. A large benchmark gets several automata, one after the
+other, and their hits are united. Hits are counted in words and mapped back to
+positions in the original text.
 """
 
 from __future__ import annotations
@@ -11,17 +12,18 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.work import map_batches
+from flowtally.llm.work import map_batches, saved
 
 WINDOW_WORDS = 13
-# The automaton takes about a hundred bytes for each byte of windows that no other window begins with.
-MAX_BENCHMARK_BYTES = 4_000_000
+# Benchmark text in one automaton, which takes about 600 bytes for each of them in every Python worker.
+MAX_BENCHMARK_BYTES = 1_000_000
 # On UTF-8 bytes: digits, letters and everything beyond ASCII are words; A-Z becomes a-z.
 NORMAL = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256)
@@ -29,11 +31,14 @@ NORMAL = bytes(
 # The same words in a text that is not yet in lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
+# Runs are hit words, numbered from ``first`` to before ``last``, with their positions in the original text.
+RUN = [("first", pa.int32()), ("last", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
 RESULT = pa.schema([
-    ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-    ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+    ("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("items", pa.list_(pa.string())),
+    ("runs", pa.list_(pa.struct(RUN))),
 ])
-RESULT_DDL = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:int,end:int>>"
+RUNS_DDL = "array<struct<first:int,last:int,start:int,end:int>>"
+RESULT_DDL = f"row bigint, doc_id bigint, n_words bigint, items array<string>, runs {RUNS_DDL}"
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -79,39 +84,103 @@ class PassageScanner:
 
 def _positions(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
     words = [m.span() for m in WORD.finditer(text)]
-    return [{"start": words[a][0], "end": words[b - 1][1]} for a, b in runs]
-
-
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per row of ``documents`` (``doc_id``, ``text``): words, hit words, items found and hit spans.
-
-    ``benchmark`` has ``item_id`` and ``text`` and must hold no more than
-    ``MAX_BENCHMARK_BYTES`` of text; a larger one is refused, to be scanned in
-    parts. Null and empty texts have no words and no hits. An item without an id
-    still hits but is not listed; items that share an id count as one. Spans are
-    code points of the original text, end exclusive.
-    """
-    spark = documents.sparkSession
-    questions = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
-    size = questions.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text; scan it in parts of {MAX_BENCHMARK_BYTES} at most.")
-    items = spark.sparkContext.broadcast([tuple(r) for r in questions.collect()])
+    return [{"first": a, "last": b, "start": words[a][0], "end": words[b - 1][1]} for a, b in runs]
+
+
+def _pieces(text: str, window: int) -> Iterator[tuple[str, int]]:
+    """The words of ``text`` in pieces of ``MAX_BENCHMARK_BYTES``, with their bytes; every window is whole in one of them."""
+    words = normal_words(text)
+    begin = size = 0
+    for at, word in enumerate(words):
+        if size + len(word) + 1 > MAX_BENCHMARK_BYTES and at - begin >= window:
+            yield b" ".join(words[begin:at]).decode(), size
+            begin = at - window + 1
+            size = sum(len(w) + 1 for w in words[begin:at])
+        size += len(word) + 1
+    if words:
+        yield b" ".join(words[begin:]).decode(), size
+
+
+def _parts(questions: DataFrame, window: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The benchmark in lists that fit into one automaton each; the driver holds one list at a time."""
+    part: list[tuple[str | None, str]] = []
+    total = 0
+    for item, text in questions.toLocalIterator():
+        for piece, size in _pieces(text, window):
+            if part and total + size > MAX_BENCHMARK_BYTES:
+                yield part
+                part, total = [], 0
+            part.append((item, piece))
+            total += size
+    if part:
+        yield part
+
+
+def _scan(documents: DataFrame, part: list[tuple[str | None, str]], window: int) -> DataFrame:
+    """Words, items and hit runs of every row of ``documents`` (``row``, ``doc_id``, ``text``) for one part of the benchmark."""
+    items = documents.sparkSession.sparkContext.broadcast(part)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = PassageScanner(items.value, window)
         for batch in batches:
             rows = []
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for row, doc, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 text = value.as_py()
                 n_words, runs, found = scanner.scan(text)
                 rows.append({
-                    "doc_id": doc, "n_words": n_words, "n_hit": sum(b - a for a, b in runs),
-                    "items": sorted(found), "spans": _positions(text, runs) if runs else [],
+                    "row": row, "doc_id": doc, "n_words": n_words, "items": sorted(found),
+                    "runs": _positions(text, runs) if runs else [],
                 })
             yield pa.RecordBatch.from_pylist(rows, schema=RESULT)
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), scanned, RESULT_DDL)
+    return map_batches(documents, scanned, RESULT_DDL)
+
+
+def _united(runs: Column) -> Column:
+    """``runs`` in order, those that overlap or touch made one."""
+    def step(done: Column, run: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.struct(
+            last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"),
+            last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"),
+        )
+        return F.when(
+            last["last"] >= run["first"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))
+        ).otherwise(F.concat(done, F.array(run)))
+
+    return F.aggregate(F.array_sort(runs), F.array().cast(RUNS_DDL), step)
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Per row of ``documents`` (``doc_id``, ``text``): words, hit words, items found and hit spans.
+
+    ``benchmark`` has ``item_id`` and ``text``. For each ``MAX_BENCHMARK_BYTES``
+    of its text all documents are read once. Null and empty texts have no words
+    and no hits. An item without an id still hits but is not listed; items that
+    share an id count as one. Spans are code points of the original text, end
+    exclusive.
+    """
+    questions = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
+    parts = _parts(questions, window)
+    first, second = next(parts, []), next(parts, None)
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    if second is None:
+        found = _scan(texts, first, window)
+    else:
+        # Row numbers have to be the same in every scan.
+        texts = saved(texts, "passage-documents")
+        found = saved(_scan(texts, first, window), "passage-hits")
+        for part in chain([second], parts):
+            found = found.unionByName(saved(_scan(texts, part, window).where(F.size("runs") > 0), "passage-hits"))
+        found = found.groupBy("row", "doc_id", "n_words").agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            _united(F.flatten(F.collect_list("runs"))).alias("runs"),
+        )
+    return found.select(
+        "doc_id", "n_words",
+        F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"]).alias("n_hit"), "items",
+        F.transform("runs", lambda run: F.struct(run["start"].alias("start"), run["end"].alias("end"))).alias("spans"),
+    )
 
 
 def is_contaminated() -> Column:

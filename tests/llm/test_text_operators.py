@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flowtally.llm import jaccard, pieces, quality_model, quality_rules, toxicity, warc
+from flowtally.llm import decontamination, jaccard, pieces, quality_model, quality_rules, toxicity, warc
 from flowtally.llm.decontamination import find_passages
 from flowtally.llm.secret_scan import redacted, scan_secrets
 from flowtally.llm.sharding import balanced_shards
@@ -83,6 +83,18 @@ def test_passages_in_words_and_original_positions(spark):
     assert found[4].n_words == found[5].n_words == 0
 
 
+def test_large_benchmarks_are_scanned_in_parts(spark, monkeypatch):
+    long = prose(3, 200)
+    docs = [(1, prose(1, 40) + ". " + prose(2, 40)), (1, long.replace(" ", ", ")), (None, prose(2, 30)), (3, prose(4, 50)), (4, None), (5, "")]
+    documents = spark.createDataFrame(docs, TEXT).repartition(3)
+    items = [(i, prose(i, 40)) for i in (1, 2)] + [(3, long), (1, prose(2, 25)), (None, prose(4, 20)), (7, "no such words")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    whole = sorted(find_passages(documents, benchmark).collect(), key=str)
+    assert sorted(r.n_hit for r in whole) == [0, 0, 20, 30, 80, 200]
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 150)
+    assert sorted(find_passages(documents, benchmark).collect(), key=str) == whole
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/en/12?x", "https://example.org/en/2", "http://EXAMPLE.com#/", "http://notexample.org/en/1", None, "no url", "http://a.example.org/en/12?x"]
     rules = spark.createDataFrame([("example.org/", "allow"), ("example.org/en/1", "block"), ("example.com", "block"), ("example.com", "allow"), (None, "block")], "rule string, verdict string")
