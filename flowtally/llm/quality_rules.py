@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.hashed_counts import bucket_counts
-from flowtally.llm.labelled import labelled_sample
 from flowtally.llm.words import SPACES, Texts, text_slices, windows
 from flowtally.llm.work import map_batches
 
 BUCKET_BITS = 16
-MAX_TRUSTED = 50_000
+# Ids of trusted documents that are broadcast at once; for each such part, all documents are read once.
+IDS_PER_PART = 2_000_000
 LEAST_SCORE = -0.3
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPORT_DDL = (
@@ -108,18 +108,26 @@ def score_quality(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), scored, REPORT_DDL)
 
 
-def document_quality(spark: SparkSession, tables: str, max_trusted: int = MAX_TRUSTED, least_score: float = LEAST_SCORE) -> DataFrame:
+def trusted_counts(documents: DataFrame, good: DataFrame) -> np.ndarray:
+    """N-gram counts of all ``documents`` whose ``doc_id`` is in ``good``, without a shuffle of texts."""
+    parts = -(-good.count() // IDS_PER_PART)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for i in range(parts):
+        ids = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == i)
+        texts = documents.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
+        counts += bucket_counts(texts, ngram_buckets, len(counts))
+    return counts
+
+
+def document_quality(spark: SparkSession, tables: str, least_score: float = LEAST_SCORE) -> DataFrame:
     """Every document's rule counts and whether it is kept.
 
-    Documents labelled as good, about ``max_trusted`` at most, are the trusted
-    text; all documents are the corpus.
+    All documents labelled as good are the trusted text; all documents are the
+    corpus.
     """
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    good = labelled_sample(documents, spark.read.parquet(f"{tables}/labels.parquet"), "quality", F.col("quality") == 1, max_trusted)
-    size = 1 << BUCKET_BITS
-    ratios = log_ratios(
-        bucket_counts(good.select("text"), ngram_buckets, size), bucket_counts(documents.select("text"), ngram_buckets, size)
-    )
+    good = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
+    ratios = log_ratios(trusted_counts(documents, good), bucket_counts(documents.select("text"), ngram_buckets, 1 << BUCKET_BITS))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return score_quality(documents, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
