@@ -1,8 +1,9 @@
 """Spread documents over shards of equal row counts, linked ones together.
 
-Balanced label propagation: every document starts in some shard, then moves in
-rounds towards the shard where most of the documents that share a link key with
-it are. A shard admits only as many newcomers as its quota has room for, so the
+Balanced label propagation: groups of linked documents are laid in one line that
+is cut into shards, so that no more groups are split than there are cuts. Then
+documents move in rounds towards the shard where most of the documents that
+share a link key with them are, until none can. A shard admits only as many newcomers as its quota has room for, so the
 sizes stay even after every round. Documents without links have no say and fill
 the places left over. Each key votes with one row of counts, so no group of
 linked documents is ever expanded into pairs or gathered into one task.
@@ -10,10 +11,10 @@ linked documents is ever expanded into pairs or gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtally.llm.work import numbered, saved
+from flowtally.llm.work import ROWS_PER_BUCKET, numbered, saved
 
 COPIES_PER_SALT = 50_000
 
@@ -22,6 +23,24 @@ def _quotas(n_rows: int, shards: int) -> list[int]:
     return [n_rows // shards + (s < n_rows % shards) for s in range(shards)]
 
 
+def _shard_at(place: Column, sizes: list[int]) -> Column:
+    """The shard that holds a place in a line cut into pieces of ``sizes``."""
+    ends = F.array(*(F.lit(sum(sizes[: s + 1])).cast("long") for s in range(len(sizes))))
+    return F.size(F.filter(ends, lambda end: end <= place))
+
+
+def _starts(groups: DataFrame, n_groups: int) -> DataFrame:
+    """Where each of ``groups`` (``link``, ``count``) starts when all are laid in one line, bucket by bucket."""
+    buckets = max(1, -(-n_groups // ROWS_PER_BUCKET))
+    dealt = groups.withColumn("bucket", F.pmod(F.xxhash64("link"), F.lit(buckets)))
+    total = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = dealt.groupBy("bucket").agg(F.sum("count").alias("size")).select(
+        "bucket", total("size", Window.orderBy("bucket")).alias("shift")
+    )
+    within = total("count", Window.partitionBy("bucket").orderBy("link"))
+    return dealt.join(shifts, "bucket").select("link", (F.col("shift") + within).alias("start"))
+
+
 def _loads(placed: DataFrame, shards: int) -> list[int]:
     found = dict(placed.groupBy("shard").count().collect())  # one row a shard
     return [found.get(s, 0) for s in range(shards)]
@@ -49,25 +68,30 @@ def _wishes(placed: DataFrame, room: list[int]) -> DataFrame:
     return dealt.join(split, ["link", "salt"]).where(better).select("row", F.col("best.shard").alias("wish"))
 
 
-def balanced_shards(documents: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
     """Give every row of ``documents`` a ``shard`` and a ``slot`` in it.
 
     ``documents`` has a unique ``row`` and a ``link`` key: rows with equal keys
     are linked, null keys link nothing. It must be a saved table. Shard sizes
-    differ by one row at most, whatever the number of ``rounds``; fewer rounds
-    only leave more links between shards. Slots count from 0 without gaps.
+    differ by one row at most. Groups larger than a shard are split, and up to
+    ``shards`` - 1 others if there are too few unlinked rows to make room for
+    them. Slots count from 0 without gaps.
     """
     n_rows = documents.count()
     quotas = _quotas(n_rows, shards)
-    groups = documents.where(F.col("link").isNotNull()).groupBy("link").count().where("count > 1").select("link")
-    linked = saved(documents.join(groups, "link", "left_semi").select("row", "link"), "shard-links")
+    groups = saved(documents.where(F.col("link").isNotNull()).groupBy("link").count().where("count > 1"), "shard-groups")
+    starts = saved(_starts(groups, groups.count()), "shard-starts")
+    linked = saved(documents.join(starts, "link").select("row", "link", "start"), "shard-links")
     n_linked = linked.count()
     placed = saved(
-        numbered(linked, [], ["row"], n_linked, "at").select("row", "link", (F.col("at") % shards).cast("int").alias("shard")),
+        numbered(linked, ["link"], ["row"], n_linked, "at").select(
+            "row", "link", _shard_at(F.col("start") + F.col("at"), _quotas(n_linked, shards)).alias("shard")
+        ),
         "shard-round",
     )
     loads = _loads(placed, shards)
-    for _ in range(rounds if n_linked else 0):
+    # Every move takes a row to a shard with at least as many of its group, so the rounds come to an end.
+    while n_linked:
         room = [q - n for q, n in zip(quotas, loads)]
         wishes = saved(_wishes(placed, room), "shard-wishes")
         n_wishes = wishes.count()
@@ -86,8 +110,7 @@ def balanced_shards(documents: DataFrame, shards: int, rounds: int = 8) -> DataF
     free = [q - n for q, n in zip(quotas, loads)]
     ends = [sum(free[: s + 1]) for s in range(shards)]
     single = documents.join(placed.select("row"), "row", "left_anti").select("row")
-    at_shard = F.size(F.filter(F.array(*(F.lit(e).cast("long") for e in ends)), lambda end: end <= F.col("at")))
-    filled = numbered(saved(single, "shard-singles"), [], ["row"], n_rows - n_linked, "at").withColumn("shard", at_shard).select(
+    filled = numbered(saved(single, "shard-singles"), [], ["row"], n_rows - n_linked, "at").withColumn("shard", _shard_at(F.col("at"), free)).select(
         "row", "shard",
         (F.col("at") + F.element_at(F.array(*(F.lit(n - e + f).cast("long") for n, e, f in zip(loads, ends, free))), F.col("shard") + 1)).alias("slot"),
     )

@@ -71,6 +71,17 @@ def test_shards_are_even_and_keep_links(spark):
     assert balanced_shards(rows.limit(0), 3).count() == 0
 
 
+@pytest.mark.parametrize("groups, size, single, split", [(42, 20, 160, 0), (50, 20, 0, 0), (143, 7, 0, 9)])
+def test_shards_keep_links_with_little_room(spark, groups, size, single, split):
+    links = [i % groups for i in range(groups * size)] + [None] * single
+    rows = saved(spark.createDataFrame(list(enumerate(links)), "row bigint, link int"), "test-links")
+    found = balanced_shards(rows, 10).join(rows, "row").collect()
+    sizes = Counter(r.shard for r in found)
+    assert sum(sizes.values()) == len(links) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {(r.shard, r.slot) for r in found} == {(s, i) for s, n in sizes.items() for i in range(n)}
+    assert sum(n > 1 for n in Counter(link for link, _ in {(r.link, r.shard) for r in found if r.link is not None}).values()) <= split
+
+
 def test_passages_in_words_and_original_positions(spark):
     question = prose(1, 20)
     docs = [(1, f"Look: {question.upper().replace(' ', ' -- ')}!"), (2, prose(1, 12)), (3, "What? yes."), (4, None), (5, ""), (6, f"é{question}")]
