@@ -3,8 +3,8 @@
 Candidates come from patterns with exact positions. Who holds a candidate
 decides what it is worth: the corpus is grouped by the candidate's hash, and
 a value found with many owners or repositories is a copied example, while a
-value that one owner alone holds looks live. The same counts admit further
-spans: long mixed tokens without any keyword are reported only if few own them.
+value that one owner alone holds looks live. Long mixed tokens are reported
+without any keyword too, and judged alike.
 """
 
 from __future__ import annotations
@@ -75,8 +75,8 @@ def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
 
     ``texts`` has ``key``, ``text``, ``repository`` and ``owner``. The result
     has ``key`` and ``spans`` for every row, sorted by start: all that the base
-    patterns find, and bare tokens that no more than ``max_owners`` owners and
-    repositories hold. ``live`` is true for values that few hold and false for
+    patterns find, and bare tokens apart from those. ``live`` is true for values
+    that no more than ``max_owners`` owners and repositories hold and false for
     copied examples. Null texts are read as empty; null owners and
     repositories count as one owner and one repository.
     """
@@ -99,7 +99,7 @@ def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
     )
     judged = F.struct("span.start", "span.order", "span.end", "live")
     # The spans of one row are no more than its text holds.
-    known = candidates.join(held, "hash").where(F.col("live") | (F.col("span.order") < len(BASE_KINDS))).groupBy("row").agg(
+    known = candidates.join(held, "hash").groupBy("row").agg(
         F.array_sort(F.collect_list(judged)).alias("spans")
     )
     nothing = F.array().cast("array<struct<start:int,order:int,end:int,live:boolean>>")

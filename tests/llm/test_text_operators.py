@@ -126,6 +126,14 @@ def test_secrets_by_owner(spark):
     assert dict(found.collect()) == {1: "é [EXAMPLE]' end", 2: "[EXAMPLE]", 3: "[SECRET]", 4: "token: abc", 5: None, 6: "[SECRET]"}
 
 
+def test_copied_bare_tokens_are_masked(spark):
+    # The token is made up for the test.
+    texts = [(i, f"see AbCdEfGhIj0123456789xyz {i}", f"r{i}", f"o{i}") for i in range(2)]
+    frame = spark.createDataFrame(texts, "key int, text string, repository string, owner string")
+    found = scan_secrets(frame).join(frame, "key").select("key", redacted(F.col("text"), F.col("spans")))
+    assert dict(found.collect()) == {0: "see [EXAMPLE] 0", 1: "see [EXAMPLE] 1"}
+
+
 def test_damaged_archives_are_salvaged(spark, scratch):
     pages = [(i, f"http://a/{i}", "same" if i % 2 else f"page {i} WARC/1.1\r\n") for i in range(6)] + [(9, None, None)]
     warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), os.path.join(scratch, "w"))
