@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.work import saved
@@ -37,30 +37,41 @@ BASE_KINDS = (
 BARE = Kind("bare", r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{20,}")
 
 
-def _spans(text: Column, kind: Kind, order: int) -> Column:
-    """Leftmost non-overlapping matches as (start, kind, end, value), in code points, end exclusive."""
+def _matches(text: Column, kind: Kind, order: int) -> Column:
+    """Leftmost non-overlapping matches in text order, each with the number of characters since the one before."""
     pattern = F.lit(kind.pattern)
     pieces = F.arrays_zip(
         F.transform(F.split(text, kind.pattern, -1), F.length).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
         F.regexp_extract_all(text, pattern, F.lit(kind.value)).alias("value"),
     )
-    span = "struct<start:int,order:int,end:int,value:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + piece["gap"]
-        end = begin + F.length(piece["match"])
-        found = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), piece["value"].alias("value"))
-        keep = F.length(piece["value"]) >= kind.least
-        # The last gap has no match after it.
-        return F.when(piece["match"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["spans"], F.when(keep, F.array(found)).otherwise(F.array().cast(f"array<{span}>"))).alias("spans"))
-        )
+    # The last gap has no match after it.
+    found = F.transform(
+        F.filter(pieces, lambda p: p["size"].isNotNull()),
+        lambda p: F.struct(F.lit(order).alias("order"), p["gap"].alias("gap"), p["size"].alias("size"),
+                           F.when(F.length(p["value"]) >= kind.least, p["value"]).alias("value")),
+    )
+    nothing = F.array().cast("array<struct<order:int,gap:int,size:int,value:string>>")
+    return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
+
 
-    return F.when(text.rlike(kind.pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(
-        F.array().cast(f"array<{span}>")
+def _placed(matches: DataFrame) -> DataFrame:
+    """Start and end of every match in code points, end exclusive; bare tokens that touch a base match are left out.
+
+    The running sums go over the matches of one text, so the work grows with
+    their number.
+    """
+    one_kind = Window.partitionBy("row", "order").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.repartition("row").withColumn("end", F.sum(F.col("gap") + F.col("size")).over(one_kind).cast("int"))
+    placed = placed.withColumn("start", F.col("end") - F.col("size")).where(F.col("value").isNotNull())
+    is_base = F.col("order") < len(BASE_KINDS)
+    up_to, from_on = (
+        Window.partitionBy("row").orderBy(by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        for by in (F.col("start").asc(), F.col("start").desc())
     )
+    reached = F.coalesce(F.max(F.when(is_base, F.col("end"))).over(up_to) > F.col("start"), F.lit(False))
+    reaches = F.coalesce(F.min(F.when(is_base, F.col("start"))).over(from_on) < F.col("end"), F.lit(False))
+    return placed.withColumn("apart", ~(reached | reaches)).where(is_base | F.col("apart"))
 
 
 def _joined(spans: Column) -> Column:
@@ -81,23 +92,25 @@ def scan_secrets(texts: DataFrame, max_owners: int = 1) -> DataFrame:
     repositories count as one owner and one repository.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(_spans(text, kind, i) for i, kind in enumerate(BASE_KINDS)))
     found = saved(
         texts.select(
             "key", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"),
-            base.alias("base"), _spans(text, BARE, len(BASE_KINDS)).alias("bare"),
+            F.concat(*(_matches(text, kind, i) for i, kind in enumerate((*BASE_KINDS, BARE)))).alias("matches"),
             F.monotonically_increasing_id().alias("row"),
         ),
-        "secret-spans",
+        "secret-matches",
     )
-    apart = F.filter("bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    candidates = found.select("row", "repository", "owner", F.explode(F.concat("base", apart)).alias("span")).withColumn(
-        "hash", F.sha2("span.value", 256)
+    matches = found.select("row", "repository", "owner", F.posexplode("matches").alias("place", "match"))
+    candidates = saved(
+        _placed(matches.select("row", "repository", "owner", "place", "match.*")).select(
+            "row", "repository", "owner", "start", "order", "end", F.sha2("value", 256).alias("hash")
+        ),
+        "secret-spans",
     )
     held = candidates.groupBy("hash").agg(
         ((F.count_distinct("owner") <= max_owners) & (F.count_distinct("repository") <= max_owners)).alias("live")
     )
-    judged = F.struct("span.start", "span.order", "span.end", "live")
+    judged = F.struct("start", "order", "end", "live")
     # The spans of one row are no more than its text holds.
     known = candidates.join(held, "hash").groupBy("row").agg(
         F.array_sort(F.collect_list(judged)).alias("spans")
@@ -122,6 +135,11 @@ def redacted(text: Column, spans: Column) -> Column:
     )
 
 
+def _count_of(order: int) -> Column:
+    """How many of the spans are of the kind with this place in ``BASE_KINDS``."""
+    return F.size(F.filter("spans", lambda s: s["order"] == order)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Secret spans of every document; its source stands for both repository and owner."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
@@ -129,10 +147,7 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
         F.col("doc_id").alias("key"), "text", F.col("source").alias("repository"), F.col("source").alias("owner")
     ))
     base = F.filter("spans", lambda s: s["order"] < len(BASE_KINDS))
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind.name}")
-        for i, kind in enumerate(BASE_KINDS)
-    ]
+    counts = [_count_of(i).alias(f"n_{kind.name}") for i, kind in enumerate(BASE_KINDS)]
     return scanned.select(
         F.col("key").alias("doc_id"), *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
