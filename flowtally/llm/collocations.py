@@ -7,9 +7,9 @@ What is frequent goes, still in order, into count transducers, one for each
 stretch of the order. A phrase is judged by cutting it in two: its parts are
 looked up in the transducers.
 
-No part of a frequent phrase is rarer than the phrase. Pairs of words are
-therefore counted first, and longer phrases only where all their pairs are
-frequent. This is tested in a table of fixed size that can take a rare pair for a
+No part of a frequent phrase is rarer than the phrase. Single words are
+therefore counted first, then pairs of frequent words, then longer phrases of
+frequent pairs. This is tested in a table of fixed size that can take a rare part for a
 frequent one but never the reverse: it saves work and changes no result.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import pickle
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +39,31 @@ LONGEST = 5
 # Phrases that a task holds before it passes them on, and phrases of one transducer.
 HELD_PHRASES = 1_000_000
 TRANSDUCER_PHRASES = 100_000
-# Bits in the table of frequent pairs.
-PAIR_BITS = 1 << 24
+# Bits in a table of frequent words or pairs.
+TABLE_BITS = 1 << 24
 
 COUNTS = "lang string, phrase string, words int, n bigint"
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """The place of every pair of neighbouring words in the table of pairs."""
-    return mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) & np.uint64(PAIR_BITS - 1)
+def _places(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The place in a table of every word, or of every pair of neighbouring words."""
+    return (hashes if words == 1 else mixed(hashes[:-1] * np.uint64(3) + hashes[1:])) & np.uint64(TABLE_BITS - 1)
 
 
-def _count_phrases(texts: Texts, langs: np.ndarray, lengths: Sequence[int], frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, pa.Array, int, np.ndarray]]:
+@dataclass
+class Frequent:
+    """A table of frequent phrases of one or two words."""
+
+    words: int
+    table: np.ndarray
+
+    def may_join(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each word and the next can stand together in a frequent phrase."""
+        found = self.table[_places(hashes, self.words)]
+        return found if self.words == 2 else found[:-1] & found[1:]
+
+
+def _count_phrases(texts: Texts, langs: np.ndarray, lengths: Sequence[int], frequent: Frequent | None) -> Iterator[tuple[np.ndarray, pa.Array, int, np.ndarray]]:
     """For each length: languages, phrases, the length, and how often each phrase occurs.
 
     Phrases are told apart by numbers that stand for their exact words.
@@ -65,7 +79,7 @@ def _count_phrases(texts: Texts, langs: np.ndarray, lengths: Sequence[int], freq
     marks = np.concatenate(([0], np.cumsum(IS_MARK[texts.data])))
     together = (text[1:] == text[:-1]) & (marks[starts[1:]] == marks[ends[:-1]])
     if frequent is not None:
-        together &= frequent[_pairs(texts.hashes(starts, ends))]
+        together &= frequent.may_join(texts.hashes(starts, ends))
     at, number = np.arange(len(word)), langs[text]
     for length in range(1, max(lengths) + 1):
         if length > 1:
@@ -80,7 +94,7 @@ def _count_phrases(texts: Texts, langs: np.ndarray, lengths: Sequence[int], freq
             yield langs[text[at[first]]], pc.binary_join_element_wise(*found, pa.scalar(" ", pa.large_string())), length, n
 
 
-def _shares(texts: DataFrame, lengths: Sequence[int], frequent: np.ndarray | None = None) -> DataFrame:
+def _shares(texts: DataFrame, lengths: Sequence[int], frequent: Frequent | None = None) -> DataFrame:
     """Phrase counts of every task's share of ``texts`` (``lang``, ``text``); a phrase may have several rows."""
     def summed(held: list[pa.Table]) -> pa.Table:
         total = pa.concat_tables(held).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
@@ -118,32 +132,32 @@ def _united(shares: DataFrame, least: int) -> DataFrame:
     return saved(ranged.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-phrases")
 
 
-def _pair_table(pairs: DataFrame) -> np.ndarray:
-    """Which places of the table of pairs have a frequent one; the driver gets at most a sixty-fourth of its size in rows."""
+def _frequent(phrases: DataFrame, words: int) -> Frequent:
+    """The table of ``phrases``, all of one or two ``words``; the driver gets at most a sixty-fourth of its size in rows."""
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(PAIR_BITS, bool)
+        table = np.zeros(TABLE_BITS, bool)
         for batch in batches:
             for texts in text_slices(batch.column("phrase"), FOLD):
-                hashes = texts.hashes(*texts.pieces(BETWEEN))
-                table[_pairs(hashes)[::2]] = True
+                # Places between the end of one phrase and the next do not count.
+                table[_places(texts.hashes(*texts.pieces(BETWEEN)), words)[::words]] = True
         packed = np.packbits(table).view(np.int64)
         place = np.flatnonzero(packed)
         yield pa.record_batch({"place": pa.array(place, pa.int32()), "bits": pa.array(packed[place])})
 
-    found = map_batches(pairs.select("phrase"), marked, "place int, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    packed = np.zeros(PAIR_BITS // 64, np.int64)
+    found = map_batches(phrases.select("phrase"), marked, "place int, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    packed = np.zeros(TABLE_BITS // 64, np.int64)
     packed[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return np.unpackbits(packed.view(np.uint8)).astype(bool)
+    return Frequent(words, np.unpackbits(packed.view(np.uint8)).astype(bool))
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to ``LONGEST`` words found ``least`` times or more, and the number of words by language."""
-    short = _shares(texts, (1, 2))
-    sizes = short.where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
-    common = _united(short, least)
-    pairs = _pair_table(common.where("words = 2"))
-    longer = _united(_shares(texts, range(3, LONGEST + 1), pairs), least)
-    return common.unionByName(longer), saved(sizes, "language-sizes")
+    shares = _shares(texts, (1,))
+    sizes = shares.groupBy("lang").agg(F.sum("n").alias("size"))
+    single = _united(shares, least)
+    pairs = _united(_shares(texts, (2,), _frequent(single, 1)), least)
+    longer = _united(_shares(texts, range(3, LONGEST + 1), _frequent(pairs, 2)), least)
+    return single.unionByName(pairs).unionByName(longer), saved(sizes, "language-sizes")
 
 
 def _transducers(phrases: DataFrame) -> DataFrame:
