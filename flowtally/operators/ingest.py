@@ -37,6 +37,10 @@ from flowtally.session import ensure_checkpoint_dir
 LEDGER_COLUMNS = ["file_token", "basename", "start_ts", "end_ts", "file_id", "ingested_at"]
 ROLLUP_COLUMNS = ["file_token", "start_ts", "end_ts", *FLOW_KEY, *VOLUMES, "rows"]
 
+# Which of several clean deliveries of a window counts: the first in one of these orders.
+BY_ARRIVAL = ("arrived_at", "file_id")
+BY_NAME = ("file_name", "file_id")
+
 # Most deliveries whose ids a run pushes into its line scan.
 MAX_PRUNED_FILES = 100_000
 
@@ -56,7 +60,7 @@ class TapImport:
 
     def __init__(self, tap_files: DataFrame, tap_lines: DataFrame,
                  folder: str = DEFAULT_INCOMING, prior_ledger: DataFrame | None = None,
-                 materialize: bool = False, prune_lines: bool = True):
+                 materialize: bool = False, prune_lines: bool = True, order: tuple[str, ...] = BY_ARRIVAL):
         self.tap_files = tap_files
         self.tap_lines = tap_lines
         self.folder = folder
@@ -68,6 +72,7 @@ class TapImport:
         # A run over a subset of the deliveries pushes their ids into the line
         # scan; a run known to cover every delivery skips that step.
         self.prune_lines = prune_lines
+        self.order = order
 
     # -- files --------------------------------------------------------------
 
@@ -200,7 +205,7 @@ class TapImport:
             .when(F.coalesce(F.col("has_port_overflow"), F.lit(False)), F.lit(FAIL_PORT_OVERFLOW))
         )
         return joined.select(
-            "file_id", "file_name", "file_token", "start_ts", "end_ts", "arrived_at",
+            "file_id", "path", "file_name", "file_token", "start_ts", "end_ts", "arrived_at",
             fail.alias("fail_reason"),
         )
 
@@ -214,10 +219,10 @@ class TapImport:
 
     @cached_property
     def counted(self) -> DataFrame:
-        """Per token, the first non-failing new delivery by arrival, then file id."""
+        """Per token, the first non-failing new delivery in the run's order."""
         clean = self.new_candidates.where(F.col("fail_reason").isNull())
         first = clean.groupBy("file_token").agg(
-            F.min(F.struct("arrived_at", "file_id")).getField("file_id").alias("file_id")
+            F.min(F.struct(*self.order)).getField("file_id").alias("file_id")
         )
         counted = clean.join(first, ["file_token", "file_id"])
         if self.materialize:

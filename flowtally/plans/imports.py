@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.timecols import utc_date
-from flowtally.operators.ingest import TapImport
+from flowtally.operators.ingest import BY_ARRIVAL, BY_NAME, TapImport
 from flowtally.operators.rollup import check_overflow, flow_totals, merge_state
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 from flowtally.session import fresh_folder
 from flowtally.sources.flowstore import Added, Commit, FlowStore, RunInterrupted
 from flowtally.sources.flowstore import LEDGER_SCHEMA
-from flowtally.sources.folder import DeliveryFolders
+from flowtally.sources.folder import DeliveryFolders, new_window_files
 
 # Parts of the flow state that readers add up before a run writes it whole again.
 MOST_PARTS = 24
@@ -49,7 +49,8 @@ def _new_state(store: FlowStore, rollup: DataFrame) -> DataFrame | Added:
 def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
                incoming: str = DEFAULT_INCOMING, batch_id: int | None = None,
                interrupt_after: str | None = None,
-               extra_outputs=None, prepared: TapImport | None = None) -> RunResult:
+               extra_outputs=None, prepared: TapImport | None = None,
+               order: tuple[str, ...] = BY_ARRIVAL) -> RunResult:
     """Import the given deliveries into ``store`` as one committed version.
 
     ``extra_outputs`` is an optional function ``(run, store) -> dict`` of
@@ -66,14 +67,14 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
     if prepared is not None and store.latest() is None:
         run = prepared
     else:
-        run = TapImport(tap_files, tap_lines, incoming, prior_ledger=prior_ledger, materialize=True)
+        run = TapImport(tap_files, tap_lines, incoming, prior_ledger=prior_ledger, materialize=True, order=order)
     failed = run.new_candidates.where(F.col("fail_reason").isNotNull())
     new_ledger = run.ledger
-    failures = failed.select("file_id", "file_name", "file_token", "arrived_at", "fail_reason")
+    failures = failed.select("file_id", "path", "file_name", "file_token", "arrived_at", "fail_reason")
     reports = {"quarantine": run.rejected_lines.select(*QUARANTINE_COLUMNS), "failed": failures}
     if new_ledger.isEmpty():
         known = store.output_history("failed")
-        unknown = failures if known is None else failures.join(known.select("file_id"), "file_id", "left_anti")
+        unknown = failures if known is None else failures.join(known.select("file_id", "fail_reason"), ["file_id", "fail_reason"], "left_anti")
         if extra_outputs is None and unknown.isEmpty():
             return RunResult(run, None, failed)
         # Nothing counted, but the per-run reports still belong to this batch.
@@ -101,6 +102,19 @@ def run_until_committed(store: FlowStore, tap_files: DataFrame, tap_lines: DataF
         return import_run(store, tap_files, tap_lines, incoming)
 
 
+def import_folder(store: FlowStore, folder: str) -> RunResult:
+    """Import the window files that lie in ``folder`` now and whose windows are not yet counted.
+
+    Subfolders and other names are left alone. Of names that differ only in
+    letter case the first by code point counts. A file that fails is reported
+    by path and reason in the store's ``failed`` output and tried again by every
+    later run, so a file replaced under its own name is picked up; one whose window
+    is counted is not read again. Files should be moved into the folder whole.
+    """
+    files, lines = new_window_files(store.spark, folder, store.ledger())
+    return import_run(store, files, lines, folder, order=BY_NAME)
+
+
 # -- reports over a committed state ---------------------------------------------
 
 def import_flows(spark: SparkSession, folder: str | DeliveryFolders, incoming: str = DEFAULT_INCOMING,

@@ -12,37 +12,72 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.windows import with_window
+from flowtally.session import fresh_folder
 from flowtally.sources.tables import LOOKUP_FILES_COLUMNS
 
 LINE_END = r"\r?\n"
+# Names that tap exports have, in any letter case.
+WINDOW_FILES = "[Tt][Aa][Pp]_*.[Cc][Ss][Vv]"
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, recursive: bool = True) -> tuple[DataFrame, DataFrame]:
-    """``(files, lines)`` shaped like ``tap_files`` and ``tap_lines`` for a folder or one file.
-
-    ``file_id`` is a hash of the path, so a file keeps its id whatever else
-    arrives; ``arrived_at`` is its modification time. Lines keep their text
-    without the newline.
-    """
-    raw = spark.read.option("recursiveFileLookup", recursive).text(folder, wholetext=True).select(
+def _whole_files(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
+    """One row for each file that is not empty, with its text."""
+    return spark.read.option("recursiveFileLookup", recursive).text(paths, wholetext=True).select(
         F.regexp_replace("_metadata.file_path", r"\Afile:", "").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("byte_size"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"),
-    ).withColumn("file_id", F.xxhash64("path"))
-    files = raw.select(
-        "file_id", "path", "file_name",
-        F.when(F.col("byte_size") > 0, F.split("content", LINE_END, 2)[0]).alias("header"),
-        "byte_size", "arrived_at",
     )
-    lines = raw.select(
+
+
+def _header() -> Column:
+    return F.when(F.col("byte_size") > 0, F.split("content", LINE_END, 2)[0]).alias("header")
+
+
+def _numbered_lines(whole: DataFrame) -> DataFrame:
+    lines = whole.select(
         "file_id", F.posexplode(F.split(F.regexp_replace("content", LINE_END + r"\z", ""), LINE_END, -1)).alias("pos", "line")
     )
-    return files, lines.where("pos > 0").select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.where("pos > 0").select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def new_window_files(spark: SparkSession, folder: str, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(files, lines)`` of the window files now directly in ``folder`` whose windows ``ledger`` lacks.
+
+    Only these are read, once: their text is kept in the shared work folder, so
+    a file replaced meanwhile cannot mix with its former self. The folder's
+    listing is held by the driver, as in any scan; empty files are in it too.
+    """
+    root = folder.rstrip("/")
+    listed = spark.read.option("pathGlobFilter", WINDOW_FILES).text(root).inputFiles()
+    names = spark.createDataFrame([(path.rsplit("/", 1)[1],) for path in listed], "file_name string")
+    new = with_window(names).where("valid").join(ledger.select("file_token"), "file_token", "left_anti").select("file_name")
+    chosen = sorted(row[0] for row in new.collect())
+    # Reading nothing but a folder's name would read the whole folder.
+    whole = _whole_files(spark, [f"{root}/{name}" for name in chosen] if chosen else root)
+    kept = fresh_folder(spark, "window-files")
+    (whole if chosen else whole.limit(0)).write.parquet(kept)
+    files = spark.createDataFrame([(name,) for name in chosen], "file_name string").join(spark.read.parquet(kept).drop("path"), "file_name", "left")
+    files = files.withColumn("path", F.concat(F.lit(f"{root}/"), "file_name")).withColumn("file_id", F.xxhash64("path"))
+    return files.select(
+        "file_id", "path", "file_name", _header(), F.coalesce("byte_size", F.lit(0)).alias("byte_size"), "arrived_at"
+    ), _numbered_lines(files.where("content is not null"))
+
+
+def read_delivery_folder(spark: SparkSession, folder: str, recursive: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(files, lines)`` shaped like ``tap_files`` and ``tap_lines`` for a folder or one file.
+
+    ``file_id`` is a hash of the path, so a file keeps its id whatever else
+    arrives; ``arrived_at`` is its modification time. Lines keep their text
+    without the newline.
+    """
+    raw = _whole_files(spark, folder, recursive).withColumn("file_id", F.xxhash64("path"))
+    return raw.select("file_id", "path", "file_name", _header(), "byte_size", "arrived_at"), _numbered_lines(raw)
 
 
 class DeliveryFolders:
