@@ -60,7 +60,8 @@ class TapImport:
 
     def __init__(self, tap_files: DataFrame, tap_lines: DataFrame,
                  folder: str = DEFAULT_INCOMING, prior_ledger: DataFrame | None = None,
-                 materialize: bool = False, prune_lines: bool = True, order: tuple[str, ...] = BY_ARRIVAL):
+                 materialize: bool = False, prune_lines: bool = True, order: tuple[str, ...] = BY_ARRIVAL,
+                 latest: bool = False):
         self.tap_files = tap_files
         self.tap_lines = tap_lines
         self.folder = folder
@@ -73,6 +74,7 @@ class TapImport:
         # scan; a run known to cover every delivery skips that step.
         self.prune_lines = prune_lines
         self.order = order
+        self.latest = latest
 
     # -- files --------------------------------------------------------------
 
@@ -219,10 +221,10 @@ class TapImport:
 
     @cached_property
     def counted(self) -> DataFrame:
-        """Per token, the first non-failing new delivery in the run's order."""
+        """Per token, the first (or latest) non-failing new delivery in the run's order."""
         clean = self.new_candidates.where(F.col("fail_reason").isNull())
         first = clean.groupBy("file_token").agg(
-            F.min(F.struct(*self.order)).getField("file_id").alias("file_id")
+            (F.max if self.latest else F.min)(F.struct(*self.order)).getField("file_id").alias("file_id")
         )
         counted = clean.join(first, ["file_token", "file_id"])
         if self.materialize:

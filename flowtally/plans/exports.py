@@ -15,7 +15,7 @@ from flowtally.plans import queries
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import REPORT_COLUMNS
 from flowtally.session import fresh_folder
-from flowtally.sources.export import export_report
+from flowtally.sources.export import export_report, read_report_text, write_report_text
 from flowtally.sources.flowstore import FlowStore
 
 
@@ -34,6 +34,13 @@ def export_parquet(spark: SparkSession, folder: str, path: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def export_report_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the labelled report as one CSV text and read its numbered lines back."""
+    path = path or fresh_folder(spark, "exports")
+    write_report_text(FlowDeployment(spark, folder).report, path)
+    return read_report_text(spark, path)
+
+
 def lookup_refresh(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Replay every lookup delivery in arrival order into a lookup store; return its hosts.
 

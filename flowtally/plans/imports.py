@@ -37,7 +37,7 @@ class RunResult:
     failed: DataFrame
 
 
-def _new_state(store: FlowStore, rollup: DataFrame) -> DataFrame | Added:
+def new_state(store: FlowStore, rollup: DataFrame) -> DataFrame | Added:
     """What a run writes: its own totals only, or now and then the whole state in one part again."""
     if 0 < len(store.flow_parts()) < MOST_PARTS:
         added = flow_totals(rollup)
@@ -84,7 +84,7 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
         commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
         return RunResult(run, commit, failed)
     outputs = {
-        "flows": _new_state(store, run.rollup),
+        "flows": new_state(store, run.rollup),
         "ledger": prior_ledger.unionByName(new_ledger.select(*LEDGER_SCHEMA.fieldNames())),
     } | reports
     if extra_outputs is not None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.ipv4 import ipv4_to_long, long_to_ipv4
 from flowtally.functions.numbers import strict_long
 from flowtally.functions.timecols import utc_date
-from flowtally.operators import graph, lookups, models, sketches, timeline, traffic
+from flowtally.operators import graph, lookups, models, services, sketches, timeline, traffic
 from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
 from flowtally.operators.prefix import (
@@ -299,6 +299,24 @@ def top_source_hosts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
     return traffic.top_source_hosts(_deployment(spark, folder).report, k)
 
 
+def service_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which named services call which others, and which are called by plain clients."""
+    d = _deployment(spark, folder)
+    return services.service_dependencies(d.flows, d.dest_map)
+
+
+def host_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What every hostname of the current hosts file sends, receives and serves."""
+    d = _deployment(spark, folder)
+    return services.host_inventory(d.flows, d.hosts)
+
+
+def monthly_service_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's traffic of every service by the hosts that used it, under the names valid at the time."""
+    d = _deployment(spark, folder)
+    return services.monthly_service_chargeback(d.run.rollup, d.lookup_files, d.lookup_lines)
+
+
 def host_pair_traffic_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.host_pair_traffic_matrix(_deployment(spark, folder).report)
 

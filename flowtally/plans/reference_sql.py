@@ -9,6 +9,8 @@ Timestamps come out as UTC wall-clock values.
 
 from __future__ import annotations
 
+from flowtally.schema import REPORT_COLUMNS
+
 INCOMING = "/data/tap/incoming/"
 
 # One CSV field per match: a comma, then a quoted field or a run of non-comma
@@ -774,6 +776,67 @@ WHERE valid AND epoch_us(arrived_at) >= {MIDPOINT_US}
 """
 
 
+# Of a window's clean deliveries the last counts.
+CORRECTED_CTES = IMPORT_CTES.replace("ORDER BY arrived_at, file_id)", "ORDER BY arrived_at DESC, file_id DESC)")
+
+CORRECTED_WINDOWS = _with(CORRECTED_CTES) + "SELECT * FROM flows"
+
+SERVICE_DEPENDENCIES = _with(IMPORT_CTES, LOOKUP_CTES) + """
+SELECT c.app_name AS caller, s.app_name AS callee, count(DISTINCT f.src) AS callers, count(DISTINCT f.dst) AS servers,
+  count(*) AS flows, CAST(sum(f.total_volume) AS BIGINT) AS total_volume
+FROM flows f JOIN dest_map s ON f.dst = s.dest_address AND f.dport = s.dest_port
+LEFT JOIN (SELECT DISTINCT dest_address, app_name FROM dest_map) c ON f.src = c.dest_address
+GROUP BY ALL
+"""
+
+HOST_INVENTORY = _with(IMPORT_CTES, LOOKUP_CTES, LABEL_CTES) + """
+SELECT h.hostname, h.blocks,
+  (SELECT count(*) FROM labels l WHERE l.hostname = h.hostname) AS addresses,
+  CAST(COALESCE((SELECT sum(f.total_volume) FROM flows f JOIN labels l ON f.src_int = l.address_int WHERE l.hostname = h.hostname), 0) AS BIGINT) AS sent_volume,
+  CAST(COALESCE((SELECT sum(f.total_volume) FROM flows f JOIN labels l ON f.dst_int = l.address_int WHERE l.hostname = h.hostname), 0) AS BIGINT) AS received_volume,
+  (SELECT count(DISTINCT (f.dst, f.dport)) FROM flows f JOIN labels l ON f.dst_int = l.address_int WHERE l.hostname = h.hostname) AS services,
+  (SELECT max(f.last_seen_ts) FROM flows f JOIN labels l ON f.dst_int = l.address_int OR f.src_int = l.address_int WHERE l.hostname = h.hostname) AS last_seen_ts
+FROM (SELECT hostname, count(*) AS blocks FROM hosts GROUP BY hostname) h
+"""
+
+MONTHLY_SERVICE_CHARGEBACK = _with(IMPORT_CTES, LOOKUP_CTES) + f"""
+, timed AS (
+  SELECT r.*, {_ipv4_value('r.src')} AS src_int,
+    (SELECT arg_max(v.file_id, row(v.arrived_at, v.file_id)) FROM host_versions v WHERE v.arrived_at <= r.start_ts) AS hv,
+    (SELECT arg_max(v.file_id, row(v.arrived_at, v.file_id)) FROM dest_ok v WHERE v.arrived_at <= r.start_ts) AS dv
+  FROM rollup r
+),
+sources AS (SELECT DISTINCT hv, src_int FROM timed),
+named_sources AS (
+  SELECT s.hv, s.src_int, arg_min(h.hostname, row(-h.prefix_len, h.hostname)) AS hostname
+  FROM sources s JOIN hosts_all h ON h.file_id = s.hv AND s.src_int BETWEEN h.start_int AND h.end_int GROUP BY ALL
+),
+charged AS (
+  SELECT CAST(date_trunc('month', t.start_ts) AS DATE) AS month, k.app_name AS service, n.hostname,
+    CAST(sum(t.total_volume) AS BIGINT) AS total_volume, count(DISTINCT t.src) AS sources
+  FROM timed t LEFT JOIN named_sources n ON n.hv = t.hv AND n.src_int = t.src_int
+  LEFT JOIN dest_kept k ON k.file_id = t.dv AND k.dest_address = t.dst AND k.dest_port = t.dport
+  GROUP BY ALL
+)
+SELECT *, total_volume / nullif(sum(total_volume) OVER (PARTITION BY month, service), 0) AS share FROM charged
+"""
+
+
+def _as_csv(column: str) -> str:
+    text = f'CAST("{column}" AS VARCHAR)'
+    return f"""CASE WHEN {text} IS NULL THEN '' WHEN {text} = '' OR regexp_matches({text}, '[,"\\r\\n]') THEN '"' || replace({text}, '"', '""') || '"' ELSE {text} END"""
+
+
+EXPORT_REPORT_TEXT = f"""
+WITH report AS ({ENRICHED_FLOWS})
+SELECT 1 AS line_no, '{",".join(REPORT_COLUMNS)}' AS line
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY "LastSeen", "Destination Port", "Source Address", "Destination Address", "Application"),
+  {" || ',' || ".join(_as_csv(name) for name in REPORT_COLUMNS)}
+FROM report
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for the reports that have one."""
     return {
@@ -846,4 +909,9 @@ def all_queries() -> dict[str, str]:
         "export_parquet": ENRICHED_FLOWS,
         "lookup_refresh": LOAD_HOSTS,
         "incremental_import": IMPORT_FLOWS,
+        "corrected_windows": CORRECTED_WINDOWS,
+        "service_dependencies": SERVICE_DEPENDENCIES,
+        "host_inventory": HOST_INVENTORY,
+        "monthly_service_chargeback": MONTHLY_SERVICE_CHARGEBACK,
+        "export_report_text": EXPORT_REPORT_TEXT,
     }

@@ -6,7 +6,7 @@ import pytest
 from support import duckdb_rows, normalized, spark_rows, diff
 
 from flowtally.plans.deployment import FlowDeployment
-from flowtally.plans import exports, imports
+from flowtally.plans import corrections, exports, imports
 from flowtally.plans import queries as q
 from flowtally.plans.reference_sql import all_queries
 from flowtally.streaming import imports as stream
@@ -81,6 +81,11 @@ QUERIES = {
     "export_parquet": exports.export_parquet,
     "lookup_refresh": exports.lookup_refresh,
     "incremental_import": imports.incremental_import,
+    "corrected_windows": corrections.corrected_windows,
+    "service_dependencies": q.service_dependencies,
+    "host_inventory": q.host_inventory,
+    "monthly_service_chargeback": q.monthly_service_chargeback,
+    "export_report_text": exports.export_report_text,
 }
 
 
