@@ -18,7 +18,7 @@ from flowtally.plans.deployment import FlowDeployment
 from flowtally.plans.imports import new_state
 from flowtally.schema import DEFAULT_INCOMING, FLOW_KEY, STATE_COLUMNS
 from flowtally.session import fresh_folder
-from flowtally.sources.flowstore import Commit, FlowStore
+from flowtally.sources.flowstore import Commit, FlowStore, History
 
 # What the ledger of such a store records for each window: the delivery that counts and the one it replaced.
 LEDGER = "file_token string, basename string, start_ts timestamp, end_ts timestamp, file_id bigint, ingested_at timestamp, " \
@@ -51,7 +51,7 @@ def import_corrections(store: FlowStore, tap_files: DataFrame, tap_lines: DataFr
     shares = run.rollup.join(run.counted.select("file_token", "file_id"), "file_token").select("file_id", *ROLLUP_COLUMNS)
     return store.commit({
         "flows": new_state(store, run.rollup) if taken_back.isEmpty() else _restated(store, ledger, shares, taken_back),
-        "shares": shares,
+        "shares": History(shares),
         "ledger": ledger.join(added.select("file_token"), "file_token", "left_anti").unionByName(added),
     })
 

@@ -12,21 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.timecols import utc_date
 from flowtally.operators.ingest import BY_ARRIVAL, BY_NAME, TapImport
-from flowtally.operators.rollup import check_overflow, flow_totals, merge_state
+from flowtally.operators.rollup import flow_totals, merge_state
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 from flowtally.session import fresh_folder
-from flowtally.sources.flowstore import Added, Commit, FlowStore, RunInterrupted
-from flowtally.sources.flowstore import LEDGER_SCHEMA
+from flowtally.sources.flowstore import LEDGER_SCHEMA, MOST_PARTS, Added, Commit, FlowStore, History, RunInterrupted
 from flowtally.sources.folder import DeliveryFolders, new_window_files
 
-# Parts of the flow state that readers add up before a run writes it whole again.
-MOST_PARTS = 24
 QUARANTINE_COLUMNS = ["file_id", "line_no", "reason"]
 
 
@@ -40,9 +37,7 @@ class RunResult:
 def new_state(store: FlowStore, rollup: DataFrame) -> DataFrame | Added:
     """What a run writes: its own totals only, or now and then the whole state in one part again."""
     if 0 < len(store.flow_parts()) < MOST_PARTS:
-        added = flow_totals(rollup)
-        check_overflow(store.flows(), added)
-        return Added(added.select(*STATE_COLUMNS))
+        return Added(flow_totals(rollup).select(*STATE_COLUMNS))
     return merge_state(store.flows(), rollup)
 
 
@@ -50,7 +45,7 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
                incoming: str = DEFAULT_INCOMING, batch_id: int | None = None,
                interrupt_after: str | None = None,
                extra_outputs=None, prepared: TapImport | None = None,
-               order: tuple[str, ...] = BY_ARRIVAL) -> RunResult:
+               order: tuple[str, ...] = BY_ARRIVAL, label: str | None = None) -> RunResult:
     """Import the given deliveries into ``store`` as one committed version.
 
     ``extra_outputs`` is an optional function ``(run, store) -> dict`` of
@@ -71,25 +66,25 @@ def import_run(store: FlowStore, tap_files: DataFrame, tap_lines: DataFrame,
     failed = run.new_candidates.where(F.col("fail_reason").isNotNull())
     new_ledger = run.ledger
     failures = failed.select("file_id", "path", "file_name", "file_token", "arrived_at", "fail_reason")
-    reports = {"quarantine": run.rejected_lines.select(*QUARANTINE_COLUMNS), "failed": failures}
+    reports = {"quarantine": History(run.rejected_lines.select(*QUARANTINE_COLUMNS)), "failed": History(failures)}
     if new_ledger.isEmpty():
         known = store.output_history("failed")
         unknown = failures if known is None else failures.join(known.select("file_id", "fail_reason"), ["file_id", "fail_reason"], "left_anti")
         if extra_outputs is None and unknown.isEmpty():
             return RunResult(run, None, failed)
         # Nothing counted, but the per-run reports still belong to this batch.
-        outputs = store.state_outputs() | reports
+        outputs = dict(reports)
         if extra_outputs is not None:
-            outputs.update(extra_outputs(run, store))
-        commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
+            outputs.update({name: History(rows) for name, rows in extra_outputs(run, store).items()})
+        commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after, label=label)
         return RunResult(run, commit, failed)
     outputs = {
         "flows": new_state(store, run.rollup),
         "ledger": prior_ledger.unionByName(new_ledger.select(*LEDGER_SCHEMA.fieldNames())),
     } | reports
     if extra_outputs is not None:
-        outputs.update(extra_outputs(run, store))
-    commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after)
+        outputs.update({name: History(rows) for name, rows in extra_outputs(run, store).items()})
+    commit = store.commit(outputs, batch_id=batch_id, interrupt_after=interrupt_after, label=label)
     return RunResult(run, commit, failed)
 
 
@@ -178,6 +173,14 @@ def import_resume_after_stop(spark: SparkSession, folder: str, runs: int = 4,
     return store.flows().select(*STATE_COLUMNS)
 
 
+def _arrival_month() -> Column:
+    return F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM")
+
+
+def _arrival_months(tap_files: DataFrame) -> list[str]:
+    return [row[0] for row in tap_files.select(_arrival_month().alias("month")).distinct().orderBy("month").collect()]
+
+
 def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING) -> DataFrame:
     """Import deliveries month by month into one store, then rerun the last month.
 
@@ -185,12 +188,24 @@ def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT
     new and commits nothing. The final state equals one import of everything.
     """
     d = FlowDeployment(spark, folder, incoming)
-    months = [
-        r[0] for r in d.tap_files.select(F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM").alias("m"))
-        .distinct().orderBy("m").collect()
-    ]
     store = FlowStore(spark, fresh_folder(spark, "flow-state"))
-    month = F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM")
+    months = _arrival_months(d.tap_files)
     for m in months + months[-1:]:
-        import_run(store, d.tap_files.where(month == m), d.tap_lines, incoming)
+        import_run(store, d.tap_files.where(_arrival_month() == m), d.tap_lines, incoming)
     return store.flows()
+
+
+def flow_state_retention(spark: SparkSession, folder: str, k: int = 3, incoming: str = DEFAULT_INCOMING) -> DataFrame:
+    """Import month by month while only the ``k`` newest versions of the state are kept; describe those that remain."""
+    d = FlowDeployment(spark, folder, incoming)
+    store = FlowStore(spark, fresh_folder(spark, "flow-state"))
+    for m in _arrival_months(d.tap_files):
+        if import_run(store, d.tap_files.where(_arrival_month() == m), d.tap_lines, incoming, label=m).commit:
+            store.retain(k)
+    found = spark.createDataFrame([], "run_month string, windows bigint, flows bigint, total_volume bigint")
+    for version in store.versions():
+        found = found.unionByName(store.flows(version).agg(
+            F.lit(version.label).alias("run_month"), F.lit(store.ledger(version).count()).cast("bigint").alias("windows"),
+            F.count(F.lit(1)).alias("flows"), F.coalesce(F.sum("total_volume"), F.lit(0)).alias("total_volume"),
+        ))
+    return found

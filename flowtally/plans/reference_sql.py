@@ -781,6 +781,15 @@ CORRECTED_CTES = IMPORT_CTES.replace("ORDER BY arrived_at, file_id)", "ORDER BY
 
 CORRECTED_WINDOWS = _with(CORRECTED_CTES) + "SELECT * FROM flows"
 
+FLOW_STATE_RETENTION = _with(IMPORT_CTES) + """
+, months AS (SELECT DISTINCT strftime(arrived_at, '%Y-%m') AS run_month FROM ledger ORDER BY 1 DESC LIMIT 3),
+upto AS (SELECT m.run_month, g.file_token FROM months m JOIN ledger g ON strftime(g.arrived_at, '%Y-%m') <= m.run_month)
+SELECT m.run_month, (SELECT count(*) FROM upto u WHERE u.run_month = m.run_month) AS windows,
+  (SELECT count(DISTINCT (r.src, r.dst, r.application, r.dport)) FROM rollup r JOIN upto u ON r.file_token = u.file_token WHERE u.run_month = m.run_month) AS flows,
+  CAST(COALESCE((SELECT sum(r.total_volume) FROM rollup r JOIN upto u ON r.file_token = u.file_token WHERE u.run_month = m.run_month), 0) AS BIGINT) AS total_volume
+FROM months m
+"""
+
 SERVICE_DEPENDENCIES = _with(IMPORT_CTES, LOOKUP_CTES) + """
 SELECT c.app_name AS caller, s.app_name AS callee, count(DISTINCT f.src) AS callers, count(DISTINCT f.dst) AS servers,
   count(*) AS flows, CAST(sum(f.total_volume) AS BIGINT) AS total_volume
@@ -910,6 +919,7 @@ def all_queries() -> dict[str, str]:
         "lookup_refresh": LOAD_HOSTS,
         "incremental_import": IMPORT_FLOWS,
         "corrected_windows": CORRECTED_WINDOWS,
+        "flow_state_retention": FLOW_STATE_RETENTION,
         "service_dependencies": SERVICE_DEPENDENCIES,
         "host_inventory": HOST_INVENTORY,
         "monthly_service_chargeback": MONTHLY_SERVICE_CHARGEBACK,

@@ -13,19 +13,32 @@ writes new ones, so nothing being read is ever overwritten and a window is
 never counted twice. The commit record is itself written by Spark into the
 log folder, which makes it visible only once its job commits. One writer at a
 time is assumed (a scheduler runs imports serially).
+
+Totals and reports grow by parts: a run writes its own rows only, and the record
+lists the parts that belong together. Now and then a run writes them as one part
+again, so their number stays bounded, and :meth:`FlowStore.retain` removes what no
+recent version needs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowtally.operators.rollup import combined_totals
-from flowtally.schema import STATE_COLUMNS
+from flowtally.operators.rollup import check_overflow, combined_totals
+from flowtally.schema import STATE_COLUMNS, VOLUMES
+
+# Parts that readers put together before a run writes them as one again.
+MOST_PARTS = 24
+LARGEST_LONG = 2**63 - 1
 
 STATE_SCHEMA = T.StructType(
     [
@@ -62,6 +75,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("outputs", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("label", T.StringType()),
+        T.StructField("largest", T.LongType()),
     ]
 )
 
@@ -77,12 +92,29 @@ class Added:
     rows: DataFrame
 
 
+@dataclass
+class History:
+    """Rows of a report that grows with every run."""
+
+    rows: DataFrame
+
+
 @dataclass
 class Commit:
+    """A committed version. ``outputs`` has the parts of each table, one path a line.
+
+    No flow total is larger than ``largest``, up or down.
+    """
+
     version: int
     run_id: str
     batch_id: int | None
     outputs: dict[str, str]
+    label: str | None = None
+    largest: int = LARGEST_LONG
+
+    def parts(self, name: str) -> list[str]:
+        return self.outputs[name].split("\n") if name in self.outputs else []
 
 
 class FlowStore:
@@ -93,12 +125,16 @@ class FlowStore:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
         self._records: list | None = None
+        # Folders written by this object: the only ones it may remove.
+        self._made: set[str] = set()
+        self._read_now: Counter = Counter()
 
     def _commit_records(self) -> list:
         """Commit records, read once and refreshed after each commit of this writer."""
         if self._records is None:
             self._records = [
-                Commit(r["version"], r["run_id"], r["batch_id"], dict(r["outputs"]))
+                Commit(r["version"], r["run_id"], r["batch_id"], dict(r["outputs"]), r["label"],
+                       LARGEST_LONG if r["largest"] is None else r["largest"])
                 for r in self.commits().collect()
             ]
         return self._records
@@ -112,7 +148,7 @@ class FlowStore:
     def commits(self) -> DataFrame:
         """All commit records (empty before the first commit)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log)
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(self.log)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
@@ -130,19 +166,9 @@ class FlowStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(commit.outputs[name])
 
-    def state_outputs(self) -> dict[str, DataFrame | str]:
-        """The current flows and ledger, as paths to carry forward (or empty tables)."""
-        commit = self.latest()
-        if commit is None:
-            return {
-                "flows": self.spark.createDataFrame([], STATE_SCHEMA),
-                "ledger": self.spark.createDataFrame([], LEDGER_SCHEMA),
-            }
-        return {"flows": commit.outputs["flows"], "ledger": commit.outputs["ledger"]}
-
-    def flows(self) -> DataFrame:
-        """The committed flow state (running totals per flow key)."""
-        parts = self.flow_parts()
+    def flows(self, commit: Commit | None = None) -> DataFrame:
+        """The flow state (running totals per flow key) of the latest version, or of ``commit``."""
+        parts = commit.parts("flows") if commit else self.flow_parts()
         if not parts:
             return self.spark.createDataFrame([], STATE_SCHEMA).select(*STATE_COLUMNS)
         stored = self.spark.read.schema(STATE_SCHEMA).parquet(*parts)
@@ -151,11 +177,11 @@ class FlowStore:
     def flow_parts(self) -> list[str]:
         """Folders whose totals add up to the committed state: one full version, then what was added since."""
         commit = self.latest()
-        return commit.outputs["flows"].split("\n") if commit else []
+        return commit.parts("flows") if commit else []
 
-    def ledger(self) -> DataFrame:
-        """The committed ledger (one row per imported window)."""
-        return self._read(self.latest(), "ledger", LEDGER_SCHEMA)
+    def ledger(self, commit: Commit | None = None) -> DataFrame:
+        """The ledger (one row per imported window) of the latest version, or of ``commit``."""
+        return self._read(commit or self.latest(), "ledger", LEDGER_SCHEMA)
 
     def read_output(self, name: str) -> DataFrame | None:
         """The latest committed version of a named output, or None if never written."""
@@ -165,44 +191,103 @@ class FlowStore:
         return None
 
     def output_history(self, name: str) -> DataFrame | None:
-        """Union of a per-run output over all committed versions, or None if never written."""
-        paths = [c.outputs[name] for c in self._commit_records() if name in c.outputs]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        """All rows that runs have added to a :class:`History`, or None if there was none."""
+        commit = self.latest()
+        paths = commit.parts(name) if commit else []
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def versions(self) -> list[Commit]:
+        """Versions of totals and ledger, oldest first; runs that only added to reports made none."""
+        found: dict[str, Commit] = {}
+        for commit in sorted(self._commit_records(), key=lambda c: c.version):
+            if "ledger" in commit.outputs:
+                found.setdefault(commit.outputs["ledger"], commit)
+        return list(found.values())
+
+    @contextmanager
+    def reading(self, commit: Commit) -> Iterator[DataFrame]:
+        """The flow state of ``commit``, none of whose files is removed while the block runs."""
+        self._read_now[commit.version] += 1
+        try:
+            yield self.flows(commit)
+        finally:
+            self._read_now[commit.version] -= 1
 
     # -- writing -----------------------------------------------------------------
 
-    def commit(self, outputs: dict[str, DataFrame | Added | str], batch_id: int | None = None,
-               interrupt_after: str | None = None) -> Commit:
+    def commit(self, outputs: dict[str, DataFrame | Added | History | str], batch_id: int | None = None,
+               interrupt_after: str | None = None, label: str | None = None) -> Commit:
         """Write ``outputs`` to fresh folders, then record them as the next version.
 
-        ``outputs`` must include ``flows`` and ``ledger``, the full new state;
-        other names are per-run outputs kept for history. A value may be the
-        path of an already committed folder, which is carried forward as is,
-        and the flows may be :class:`Added` rows.
+        A value replaces the table of its name, or adds to it if it is :class:`Added`
+        or :class:`History` rows, or is the path of an already committed folder.
+        Tables that are not named stay as they are. Flow totals that pass the
+        64-bit range stop the run before it commits.
         ``interrupt_after`` names an output after whose write the run stops
         without committing.
         """
         previous = self.latest()
         version = (previous.version if previous else 0) + 1
         run_id = uuid.uuid4().hex
-        written: dict[str, str] = {}
+        written: dict[str, str] = dict(previous.outputs) if previous else {}
+        largest = previous.largest if previous else 0
         for name, df in outputs.items():
             if isinstance(df, str):
                 written[name] = df
                 continue
-            added = isinstance(df, Added)
-            df = df.rows if added else df
+            earlier = previous.parts(name) if previous and isinstance(df, (Added, History)) else []
+            if isinstance(df, (Added, History)):
+                df = df.rows
+            if len(earlier) >= MOST_PARTS:
+                df, earlier = self.spark.read.parquet(*earlier).unionByName(df), []
             path = f"{self.root}/{name}/v={version:06d}-{run_id}"
+            self._made.add(path)
             df.write.mode("errorifexists").parquet(path)
-            written[name] = f"{previous.outputs[name]}\n{path}" if added else path
+            written[name] = "\n".join([*earlier, path])
+            if name == "flows":
+                largest = self._largest_total(path, previous if earlier else None)
             if interrupt_after == name:
                 raise RunInterrupted(f"stopped after writing {name} of version {version}")
         record = self.spark.createDataFrame(
-            [(version, run_id, batch_id, datetime.now(timezone.utc), written)], COMMIT_SCHEMA
+            [(version, run_id, batch_id, datetime.now(timezone.utc), written, label, largest)], COMMIT_SCHEMA
         )
-        record.coalesce(1).write.mode("append").json(self.log)
-        commit = Commit(version, run_id, batch_id, written)
+        log = self._log_folder(version, run_id)
+        self._made.add(log)
+        record.coalesce(1).write.mode("errorifexists").json(log)
+        commit = Commit(version, run_id, batch_id, written, label, largest)
         self._commit_records().append(commit)
         return commit
+
+    def _log_folder(self, version: int, run_id: str) -> str:
+        return f"{self.log}/{version:06d}-{run_id}"
+
+    def _largest_total(self, part: str, added_to: Commit | None) -> int:
+        """A bound on all totals once ``part`` is added.
+
+        While the bounds of the parts add up to less than the 64-bit range, no total
+        can pass it and the stored state is not read.
+        """
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(part)
+        ends = rows.agg(*(f(v) for v in VOLUMES for f in (F.min, F.max))).first()
+        largest = max((abs(v) for v in ends if v is not None), default=0) + (added_to.largest if added_to else 0)
+        if largest > LARGEST_LONG and added_to:
+            check_overflow(self.flows(added_to), rows)
+        return min(largest, LARGEST_LONG)
+
+    def retain(self, newest: int = 3) -> None:
+        """Remove what the ``newest`` versions, and versions being read, do not need.
+
+        To be called after a commit. Only folders that this object has written
+        are removed, those of its stopped runs too. The ledger has all windows ever
+        imported, so none counts again.
+        """
+        kept_from = min((c.version for c in self.versions()[-newest:]), default=0)
+        kept = [c for c in self._commit_records() if c.version >= kept_from or self._read_now[c.version]]
+        needed = {path for c in kept for name in c.outputs for path in c.parts(name)}
+        needed |= {self._log_folder(c.version, c.run_id) for c in kept}
+        # Records go first: a version without one is never read.
+        for path in sorted(self._made - needed, key=lambda p: not p.startswith(self.log)):
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._made.discard(path)
+        self._records = None

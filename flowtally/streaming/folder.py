@@ -31,14 +31,16 @@ def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class FolderWatch:
-    """A restartable stream from ``folder`` into ``store``."""
+    """A restartable stream from ``folder`` into ``store``, which keeps the newest versions only if ``keep_versions`` is given."""
 
-    def __init__(self, store: FlowStore, folder: str, checkpoint: str):
-        self.store, self.folder, self.checkpoint = store, folder, checkpoint
+    def __init__(self, store: FlowStore, folder: str, checkpoint: str, keep_versions: int | None = None):
+        self.store, self.folder, self.checkpoint, self.keep_versions = store, folder, checkpoint, keep_versions
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # All new files go into one run, in the order of a batch import.
         import_folder(self.store, self.folder)
+        if self.keep_versions:
+            self.store.retain(self.keep_versions)
 
     def run(self, every: str | None = None) -> None:
         """Take what has landed since the last run and stop; with ``every`` (such as ``1 minute``) go on looking.

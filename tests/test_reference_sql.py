@@ -81,6 +81,7 @@ QUERIES = {
     "export_parquet": exports.export_parquet,
     "lookup_refresh": exports.lookup_refresh,
     "incremental_import": imports.incremental_import,
+    "flow_state_retention": imports.flow_state_retention,
     "corrected_windows": corrections.corrected_windows,
     "service_dependencies": q.service_dependencies,
     "host_inventory": q.host_inventory,
