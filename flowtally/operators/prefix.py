@@ -7,12 +7,13 @@ once per distinct prefix length present in the hosts table (at most 33, read
 from the table), and the candidates equi-join the blocks on
 ``(prefix_len, network)``. The blocks side is small in practice and then
 broadcast by the planner under its size threshold; when it is not, the join
-is a shuffle join and AQE splits hot keys such as a ``/0`` block.
+is a shuffle join. A short prefix such as ``/0`` then has very many addresses, so
+its blocks are repeated ``SALTS`` times and each address goes to one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.ipv4 import long_to_ipv4, network_of
@@ -20,6 +21,21 @@ from flowtally.operators.joins import MAX_BROADCAST_ROWS
 from flowtally.session import ensure_checkpoint_dir
 
 
+# Blocks shorter than this are spread over several join keys; there are few of them.
+SHORT_PREFIX = 16
+SALTS = 64
+
+
+def _salt(address: Column) -> Column:
+    return F.when(F.col("prefix_len") < SHORT_PREFIX, F.pmod(address, F.lit(SALTS))).otherwise(0).cast("int")
+
+
+def _repeated(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with one row for each ``salt`` that their addresses can have."""
+    salts = F.when(F.col("prefix_len") < SHORT_PREFIX, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return blocks.withColumn("salt", F.explode(salts))
+
+
 def hosts_profile(hosts: DataFrame) -> tuple[list[int], int]:
     """Distinct prefix lengths (at most 33 by construction) and the row count."""
     rows = hosts.groupBy("prefix_len").count().collect()
@@ -35,7 +51,7 @@ def _candidates(addresses: DataFrame, address_col: str, lengths: list[int], keys
     length_array = F.array(*[F.lit(p) for p in lengths]) if lengths else F.array().cast("array<int>")
     return addresses.select(*keys, address_col, F.explode_outer(length_array).alias("prefix_len")).withColumn(
         "network", network_of(F.col(address_col), F.col("prefix_len"))
-    )
+    ).withColumn("salt", _salt(F.col(address_col)))
 
 
 def ip_range_join(addresses: DataFrame, hosts: DataFrame, address_col: str = "address_int",
@@ -48,7 +64,7 @@ def ip_range_join(addresses: DataFrame, hosts: DataFrame, address_col: str = "ad
     keys = list(version_cols)
     blocks = hosts.withColumn("network", network_of(F.col("start_int"), F.col("prefix_len")))
     cand = _candidates(addresses, address_col, lengths, keys)
-    return cand.join(blocks, [*keys, "prefix_len", "network"]).drop("network")
+    return cand.join(_repeated(blocks), [*keys, "prefix_len", "network", "salt"]).drop("network", "salt")
 
 
 def block_winners(hosts: DataFrame, version_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -68,17 +84,17 @@ def longest_prefix_match(addresses: DataFrame, hosts: DataFrame, address_col: st
     """
     keys = list(version_cols)
     lengths = prefix_lengths(hosts)
-    winners = block_winners(hosts, version_cols)
+    winners = _repeated(block_winners(hosts, version_cols))
     cand = _candidates(addresses, address_col, lengths, keys)
     # Longest matching length per address (a hash aggregate on the address,
     # which keeps the partitioning of the distinct addresses), then the
     # winning block's name by one more equi-join on (length, network).
-    hits = cand.join(winners, [*keys, "prefix_len", "network"], "left")
+    hits = cand.join(winners, [*keys, "prefix_len", "network", "salt"], "left")
     best = hits.groupBy(*keys, address_col).agg(
         F.max(F.when(F.col("hostname").isNotNull(), F.col("prefix_len"))).alias("prefix_len")
     )
-    best = best.withColumn("network", network_of(F.col(address_col), F.col("prefix_len")))
-    return best.join(winners, [*keys, "prefix_len", "network"], "left").select(
+    best = best.withColumns({"network": network_of(F.col(address_col), F.col("prefix_len")), "salt": _salt(F.col(address_col))})
+    return best.join(winners, [*keys, "prefix_len", "network", "salt"], "left").select(
         *keys, address_col, "hostname", "prefix_len"
     )
 

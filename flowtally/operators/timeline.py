@@ -23,7 +23,7 @@ from flowtally.functions.timecols import (
     window_token,
 )
 from flowtally.operators.prefix import label_by_prefix
-from flowtally.operators.ranking import top_k
+from flowtally.operators.ranking import global_rank, top_k
 from flowtally.operators.rollup import LENGTH_BITS
 from flowtally.schema import FLOW_KEY, VOLUMES
 
@@ -236,19 +236,20 @@ def late_deliveries(ledger: DataFrame, tap_files: DataFrame, threshold_s: int =
     return result.where((F.col("lateness_s") > threshold_s) | F.col("out_of_order"))
 
 
-def window_volume_anomalies(series: DataFrame, baseline: int = 96, threshold: float = 3.0) -> DataFrame:
-    order = Window.orderBy("start_ts", "file_token")
-    before = order.rowsBetween(-baseline, -1)
+def window_volume_anomalies(series: DataFrame, baseline: int = 96, threshold: float = 3.0, stretch: int = 10_000) -> DataFrame:
+    """Windows whose volume lies ``threshold`` deviations above the ``baseline`` windows before them.
+
+    The windows are numbered and divided into stretches; each stretch also gets the
+    ``baseline`` windows before it, so all are scored side by side.
+    """
+    numbered = global_rank(series.select("file_token", "start_ts", "total_volume"), [F.col("start_ts"), F.col("file_token")], "_n")
+    own = F.floor((F.col("_n") - 1) / stretch)
+    last = F.floor((F.col("_n") - 1 + baseline) / stretch)
+    dealt = numbered.select("*", own.alias("_own"), F.explode(F.sequence(own, last)).alias("_stretch"))
+    before = Window.partitionBy("_stretch").orderBy("_n").rowsBetween(-baseline, -1)
     volume = F.col("total_volume").cast("double")
-    scored = series.select(
-        "file_token",
-        "start_ts",
-        "total_volume",
-        F.count(F.lit(1)).over(before).alias("_n"),
-        F.avg(volume).over(before).alias("baseline_mean"),
-        F.stddev_pop(volume).over(before).alias("baseline_std"),
-    )
+    scored = dealt.withColumns({"baseline_mean": F.avg(volume).over(before), "baseline_std": F.stddev_pop(volume).over(before)})
     z = F.when(F.col("baseline_std") != 0, (volume - F.col("baseline_mean")) / F.col("baseline_std"))
-    return scored.where(F.col("_n") >= baseline).withColumn("z", z).where(F.col("z") > threshold).select(
+    return scored.where((F.col("_own") == F.col("_stretch")) & (F.col("_n") > baseline)).withColumn("z", z).where(F.col("z") > threshold).select(
         "file_token", "start_ts", "total_volume", "baseline_mean", "baseline_std", "z"
     )
