@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.labelled import held_out, labelled_sample
-from flowtally.llm.words import SPACES, Texts, text_slices, windows
+from flowtally.llm.words import SPACES, Texts, per_text, text_slices, windows
 from flowtally.llm.work import map_batches
 
 BUCKET_BITS = 18
@@ -97,8 +97,7 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
                 total, n = np.zeros(len(texts)), np.zeros(len(texts))
                 for words in (1, 2):
                     grams, firsts = windows(hashes, bounds, words)
-                    sums = np.concatenate(([0], np.cumsum(sent.value[(grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)])))
-                    total += sums[firsts[1:]] - sums[firsts[:-1]]
+                    total += per_text(sent.value[(grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)], firsts)
                     n += np.diff(firsts)
                 margin = total / np.sqrt(np.maximum(n, 1)) + sent.value[-1]
                 found.append(1 / (1 + np.exp(-np.clip(margin, -35, 35))))

@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.hashed_counts import bucket_counts
-from flowtally.llm.words import SPACES, Texts, text_slices, windows
-from flowtally.llm.work import map_batches
+from flowtally.llm.words import SPACES, Texts, per_text, text_slices, windows
+from flowtally.llm.work import map_batches, saved
 
 BUCKET_BITS = 16
-# Ids of trusted documents that are broadcast at once; for each such part, all documents are read once.
-IDS_PER_PART = 2_000_000
 LEAST_SCORE = -0.3
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPORT_DDL = (
@@ -50,11 +48,6 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log(share(trusted)) - np.log(share(raw))
 
 
-def _per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    sums = np.concatenate(([0], np.cumsum(values)))
-    return sums[firsts[1:]] - sums[firsts[:-1]]
-
-
 def _repeats(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the lines equal to an earlier one and the words in repeated three-word windows."""
     starts, ends = texts.pieces(SPACES)
@@ -94,11 +87,11 @@ def score_quality(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
                 letters = (texts.data & 0xC0) != 0x80
                 total, n = np.zeros(len(texts)), np.zeros(len(texts))
                 for buckets, firsts in _ngrams(texts):
-                    total += _per_text(weights.value[buckets], firsts)
+                    total += per_text(weights.value[buckets], firsts)
                     n += np.diff(firsts)
                 columns.append((
-                    np.diff(texts.bounds(starts)), _per_text(letters & ~spaces, texts.offsets),
-                    _per_text(SYMBOLS[texts.data], texts.offsets), *_repeats(texts), total / np.maximum(n, 1),
+                    np.diff(texts.bounds(starts)), per_text(letters & ~spaces, texts.offsets),
+                    per_text(SYMBOLS[texts.data], texts.offsets), *_repeats(texts), total / np.maximum(n, 1),
                 ))
             names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
             if columns:
@@ -109,27 +102,28 @@ def score_quality(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def trusted_counts(documents: DataFrame, good: DataFrame) -> np.ndarray:
-    """N-gram counts of all ``documents`` whose ``doc_id`` is in ``good``, without a shuffle of texts."""
-    parts = -(-good.count() // IDS_PER_PART)
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    for i in range(parts):
-        ids = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == i)
-        texts = documents.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
-        counts += bucket_counts(texts, ngram_buckets, len(counts))
-    return counts
+    """N-gram counts of all ``documents`` whose ``doc_id`` is in ``good``, read once.
+
+    The ids are saved first: Spark then knows their size and moves either them or the texts.
+    """
+    texts = documents.join(saved(good.distinct(), "trusted-ids"), "doc_id", "left_semi").select("text")
+    return bucket_counts(texts, ngram_buckets, 1 << BUCKET_BITS)
 
 
 def document_quality(spark: SparkSession, tables: str, least_score: float = LEAST_SCORE) -> DataFrame:
     """Every document's rule counts and whether it is kept.
 
     All documents labelled as good are the trusted text; all documents are the
-    corpus.
+    corpus. Without any trusted text no text can be likened to it and the fixed rules
+    alone decide.
     """
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     good = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
-    ratios = log_ratios(trusted_counts(documents, good), bucket_counts(documents.select("text"), ngram_buckets, 1 << BUCKET_BITS))
+    trusted = trusted_counts(documents, good)
+    ratios = log_ratios(trusted, bucket_counts(documents.select("text"), ngram_buckets, 1 << BUCKET_BITS))
+    likened = F.lit(not trusted.any()) | (F.col("score") >= least_score)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return score_quality(documents, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("score") >= least_score)).alias("kept"), "score",
+        (~failed & likened).alias("kept"), "score",
     )

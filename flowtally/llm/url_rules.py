@@ -69,6 +69,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     )
     # At most one length for each position of the longest rule.
     sizes = [r[0] for r in listed.select(F.length(F.regexp_extract("rule", "(?s)^[^/]*(.*)$", 1))).distinct().collect()]
+    # No rule fits a domain of more labels than the longest listed host has.
+    most_labels = listed.agg(F.max(F.size(F.split(F.regexp_extract("rule", "^[^/]*", 0), r"\.")))).first()[0] or 1
     n_blocks = max(1, -(-listed.count() // ENTRIES_PER_BLOCK))
     blocks = saved(
         listed.select(_block("rule", n_blocks).alias("block"), *(b.alias(w) for b, w in zip(_bits("rule"), LANES)))
@@ -79,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).drop("rule", "verdict")
     labels = F.split("host", r"\.")
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
     cuts = F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda n: n <= F.length("path"))
     candidates = (

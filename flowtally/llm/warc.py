@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from flowtally.llm.work import map_batches, saved
 from flowtally.session import fresh_folder
 
+# An archive has this many pages of at most so many bytes, half as many of twice the size, and so on: 250 MB at most.
 RECORDS_PER_ARCHIVE = 5_000
+SMALL_PAGE_BYTES = 50_000
+# Compressed bytes that are unpacked at once.
+PIECE = 1 << 16
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
 
@@ -85,10 +89,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
         # The text writer ends the record with the last line feed.
         F.lit("\r\n\r\n"), F.col("block"), F.lit("\r\n\r"),
     )
-    (
-        rows.withColumns({"revisit": revisit, "http": http}).withColumn("block", block).select(record.alias("value"))
-        .write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
-    )
+    doublings = lambda size: F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(size, F.lit(1)) / SMALL_PAGE_BYTES))).cast("int")
+    # At most one size for each bit of a length.
+    sizes = [row[0] for row in pages.select(doublings(F.octet_length(payload))).distinct().collect()]
+    for size in sizes or [0]:
+        (
+            rows.where(doublings(F.octet_length("payload")) == size)
+            .withColumns({"revisit": revisit, "http": http}).withColumn("block", block).select(record.alias("value"))
+            .write.mode("append").option("maxRecordsPerFile", max(1, RECORDS_PER_ARCHIVE >> size)).text(folder)
+        )
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -132,15 +141,18 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
 
 def _member(data: bytes, at: int) -> tuple[int, dict] | str:
     """As ``_record``, for the gzip member that starts at ``at``."""
-    unpack = zlib.decompressobj(31)
+    unpack, inside, end = zlib.decompressobj(31), bytearray(), at
     try:
-        inside = unpack.decompress(memoryview(data)[at:])
+        # In pieces, since what follows the member is handed back as a copy.
+        while not unpack.eof and end < len(data):
+            inside += unpack.decompress(data[end:end + PIECE])
+            end = min(end + PIECE, len(data))
     except zlib.error:
         return "gzip member damaged"
     if not unpack.eof:
         return "gzip member cut short"
-    found = _record(inside, 0) if inside.startswith(b"WARC/1.") else "no record in gzip member"
-    return found if isinstance(found, str) else (len(data) - len(unpack.unused_data), found[1])
+    found = _record(bytes(inside), 0) if inside.startswith(b"WARC/1.") else "no record in gzip member"
+    return found if isinstance(found, str) else (end - len(unpack.unused_data), found[1])
 
 
 def salvage(data: bytes) -> Iterator[dict]:

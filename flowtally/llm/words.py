@@ -87,6 +87,16 @@ def text_slices(column: pa.Array, letters: np.ndarray = EXACT) -> Iterator[Texts
         at = end
 
 
+def per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sum of each text's own values, whatever texts stand beside it; ``firsts`` has where each begins and the end."""
+    values = values.astype(np.float64 if values.dtype.kind == "f" else np.int64)
+    sums = np.zeros(len(firsts) - 1, values.dtype)
+    filled = firsts[1:] > firsts[:-1]
+    if filled.any():
+        sums[filled] = np.add.reduceat(values, firsts[:-1][filled])
+    return sums
+
+
 def windows(hashes: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``words`` words within a text, and the index of each text's first.
 

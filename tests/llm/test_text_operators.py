@@ -174,14 +174,12 @@ def test_rule_counts(spark):
     assert {r[0]: tuple(r)[1:6] for r in scored.collect()} == {1: (12, 12, 2, 1, 9), 2: (0,) * 5, 3: (0,) * 5, 4: (2, 2, 0, 0, 0)}
 
 
-def test_all_good_documents_are_trusted(spark, scratch, monkeypatch):
+def test_all_good_documents_are_trusted(spark, scratch):
     """With every document labelled as good, trusted text and corpus are the same and no text leans either way."""
     rows = spark.range(60_000).withColumnRenamed("id", "doc_id")
     rows.withColumn("text", F.concat(F.lit("word "), F.col("doc_id") % 5000)).write.parquet(f"{scratch}/documents.parquet")
     rows.withColumn("quality", F.lit(1)).write.parquet(f"{scratch}/labels.parquet")
     assert quality_rules.document_quality(spark, scratch).where("score = 0").count() == 60_000
-    monkeypatch.setattr(quality_rules, "IDS_PER_PART", 25_000)
-    assert quality_rules.document_quality(spark, scratch).where("score = 0").count() == 60_000
 
 
 def test_classifiers_on_held_out_texts(spark):
