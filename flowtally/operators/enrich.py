@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.prefix import hosts_profile, label_by_prefix
+from flowtally.operators.prefix import hosts_profile, label_by_prefix, stored_winners
 from flowtally.schema import FLOW_COLUMNS, FLOW_HEADERS, REPORT_COLUMNS
 
 REPORT_ORDER = ["LastSeen", "Destination Port", "Source Address", "Destination Address", "Application"]
@@ -21,8 +21,9 @@ REPORT_ORDER = ["LastSeen", "Destination Port", "Source Address", "Destination A
 def label_flows(flows: DataFrame, hosts: DataFrame, dest_map: DataFrame) -> DataFrame:
     """Flow state rows plus ``src_hostname``, ``dst_hostname`` and ``app_name``."""
     profile = hosts_profile(hosts)
-    labelled = label_by_prefix(flows, "src_int", "src_hostname", hosts, profile)
-    labelled = label_by_prefix(labelled, "dst_int", "dst_hostname", hosts, profile)
+    winners = stored_winners(hosts, profile)
+    labelled = label_by_prefix(flows, "src_int", "src_hostname", hosts, profile, winners)
+    labelled = label_by_prefix(labelled, "dst_int", "dst_hostname", hosts, profile, winners)
     apps = dest_map.select(
         F.col("dest_address").alias("dst"), F.col("dest_port").alias("dport"), "app_name"
     )

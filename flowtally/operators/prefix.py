@@ -119,27 +119,35 @@ def flow_addresses(flows: DataFrame) -> DataFrame:
     )
 
 
+def stored_winners(hosts: DataFrame, profile: tuple[list[int], int]) -> DataFrame | None:
+    """The winning name of every block, stored once for several labellings, or None beyond the broadcast bound."""
+    if profile[1] > MAX_BROADCAST_ROWS:
+        return None
+    ensure_checkpoint_dir(hosts.sparkSession)
+    return block_winners(hosts).checkpoint()
+
+
 def label_by_prefix(df: DataFrame, address_col: str, out_col: str, hosts: DataFrame,
-                    profile: tuple[list[int], int] | None = None) -> DataFrame:
+                    profile: tuple[list[int], int] | None = None, winners: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the longest-prefix hostname of ``address_col`` on each row.
 
     With a hosts table within the broadcast bound, each distinct prefix length
     is one broadcast left join on the address's network number, longest first,
     and the first hit wins: the rows of ``df`` are never shuffled. A larger
     hosts table goes through the distinct addresses instead
-    (:func:`longest_prefix_match`) and joins back on the address.
+    (:func:`longest_prefix_match`) and joins back on the address. ``winners``
+    may come from an earlier call of :func:`stored_winners`.
     """
-    lengths, n_rows = profile or hosts_profile(hosts)
-    if n_rows > MAX_BROADCAST_ROWS:
+    profile = profile or hosts_profile(hosts)
+    lengths = profile[0]
+    winners = winners or stored_winners(hosts, profile)
+    if winners is None:
         addresses = df.select(F.col(address_col).alias("address_int")).distinct()
         labels = longest_prefix_match(addresses, hosts).select(
             F.col("address_int").alias(address_col), F.col("hostname").alias(out_col)
         )
         return df.join(labels, address_col, "left")
-    # The blocks are bounded by the check above; checkpoint them once so the
-    # per-length broadcasts read a small stored table instead of re-deriving it.
-    ensure_checkpoint_dir(df.sparkSession)
-    winners = block_winners(hosts).checkpoint(eager=True)
+    # The blocks are bounded by the check above.
     hits = []
     result = df
     for p in sorted(lengths, reverse=True):

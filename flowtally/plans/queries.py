@@ -18,6 +18,8 @@ from flowtally.functions.ipv4 import ipv4_to_long, long_to_ipv4
 from flowtally.functions.numbers import strict_long
 from flowtally.functions.timecols import utc_date
 from flowtally.operators import graph, lookups, models, services, sketches, timeline, traffic
+from flowtally.operators.allow_rules import allow_rules
+from flowtally.operators.billing import burst_billing
 from flowtally.operators.enrich import report_order
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
 from flowtally.operators.prefix import (
@@ -32,6 +34,7 @@ from flowtally.operators.windows import manifest_columns
 from flowtally.operators.windows import window_from_filename as parse_windows
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
+from flowtally.sources.tables import HISTORY_COUNTS, HISTORY_WINDOWS, read_table
 
 
 def _deployment(spark: SparkSession, folder: str | FlowDeployment, incoming: str = DEFAULT_INCOMING) -> FlowDeployment:
@@ -317,6 +320,16 @@ def monthly_service_chargeback(spark: SparkSession, folder: str) -> DataFrame:
     return services.monthly_service_chargeback(d.run.rollup, d.lookup_files, d.lookup_lines)
 
 
+def allow_list_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest address blocks that hold exactly the sources of each destination service."""
+    return allow_rules(_deployment(spark, folder).flows)
+
+
+def monthly_burst_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """The 95th percentile of each tap point's quarter-hour traffic by month."""
+    return burst_billing(read_table(spark, folder, HISTORY_WINDOWS), read_table(spark, folder, HISTORY_COUNTS))
+
+
 def host_pair_traffic_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.host_pair_traffic_matrix(_deployment(spark, folder).report)
 

@@ -831,6 +831,18 @@ SELECT *, total_volume / nullif(sum(total_volume) OVER (PARTITION BY month, serv
 """
 
 
+MONTHLY_BURST_BILLING = """
+WITH volumes AS (
+  SELECT CAST(date_trunc('month', w.start_ts) AS DATE) AS month, w.tap,
+    CAST(COALESCE((SELECT sum(c.total_volume) FROM history_counts c WHERE c.window_id = w.window_id), 0) AS BIGINT) AS volume
+  FROM history_windows w
+)
+SELECT month, tap, count(*) AS windows, CAST(sum(volume) AS BIGINT) AS total_volume,
+  list_sort(list(volume))[count(*) - count(*) // 20] AS burst_volume, list_sort(list(volume))[count(*) - count(*) // 20] * 8 / 900.0 AS burst_bps
+FROM volumes GROUP BY ALL
+"""
+
+
 def _as_csv(column: str) -> str:
     text = f'CAST("{column}" AS VARCHAR)'
     return f"""CASE WHEN {text} IS NULL THEN '' WHEN {text} = '' OR regexp_matches({text}, '[,"\\r\\n]') THEN '"' || replace({text}, '"', '""') || '"' ELSE {text} END"""
@@ -921,6 +933,7 @@ def all_queries() -> dict[str, str]:
         "corrected_windows": CORRECTED_WINDOWS,
         "flow_state_retention": FLOW_STATE_RETENTION,
         "service_dependencies": SERVICE_DEPENDENCIES,
+        "monthly_burst_billing": MONTHLY_BURST_BILLING,
         "host_inventory": HOST_INVENTORY,
         "monthly_service_chargeback": MONTHLY_SERVICE_CHARGEBACK,
         "export_report_text": EXPORT_REPORT_TEXT,

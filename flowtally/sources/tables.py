@@ -17,6 +17,9 @@ TAP_FILES = "tap_files"
 TAP_LINES = "tap_lines"
 LOOKUP_FILES = "lookup_files"
 LOOKUP_LINES = "lookup_lines"
+# Counters that tap points keep for every quarter-hour, apart from their files.
+HISTORY_WINDOWS = "history_windows"
+HISTORY_COUNTS = "history_counts"
 
 TAP_FILES_COLUMNS = ["file_id", "path", "file_name", "header", "byte_size", "arrived_at"]
 TAP_LINES_COLUMNS = ["file_id", "line_no", "line"]

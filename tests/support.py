@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["tap_files", "tap_lines", "lookup_files", "lookup_lines"]
+TABLES = ["tap_files", "tap_lines", "lookup_files", "lookup_lines", "history_windows", "history_counts"]
 
 
 def data_root() -> str:

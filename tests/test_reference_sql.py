@@ -85,6 +85,7 @@ QUERIES = {
     "corrected_windows": corrections.corrected_windows,
     "service_dependencies": q.service_dependencies,
     "host_inventory": q.host_inventory,
+    "monthly_burst_billing": q.monthly_burst_billing,
     "monthly_service_chargeback": q.monthly_service_chargeback,
     "export_report_text": exports.export_report_text,
 }
@@ -101,6 +102,7 @@ def test_matches_reference_sql(spark, sample_folder, deployment, name):
     columns, expected = duckdb_rows(sample_folder, sql)
     query = QUERIES[name]
     # Reports share one deployment's stages; imports and streams read the folder.
-    got_columns, got = spark_rows(query(spark, deployment if query.__module__ == q.__name__ else sample_folder))
+    shared = query.__module__ == q.__name__ and name != "monthly_burst_billing"
+    got_columns, got = spark_rows(query(spark, deployment if shared else sample_folder))
     assert got_columns == columns
     assert normalized(got) == normalized(expected), diff(expected, got)
