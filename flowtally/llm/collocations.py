@@ -37,7 +37,7 @@ IN_WORD = ~np.isin(np.arange(256), list(MARKS + BETWEEN))
 
 LONGEST = 5
 # Phrases that a task holds before it passes them on, and phrases of one transducer.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 300_000
 TRANSDUCER_PHRASES = 100_000
 # Bits in a table of frequent words or pairs.
 TABLE_BITS = 1 << 24
@@ -52,14 +52,15 @@ def _places(hashes: np.ndarray, words: int) -> np.ndarray:
 
 @dataclass
 class Frequent:
-    """A table of frequent phrases of one or two words."""
+    """A table of frequent phrases of one or two words, eight places to a byte."""
 
     words: int
     table: np.ndarray
 
     def may_join(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each word and the next can stand together in a frequent phrase."""
-        found = self.table[_places(hashes, self.words)]
+        place = _places(hashes, self.words).astype(np.int64)
+        found = (self.table[place >> 3] >> (7 - (place & 7)) & 1).astype(bool)
         return found if self.words == 2 else found[:-1] & found[1:]
 
 
@@ -147,7 +148,7 @@ def _frequent(phrases: DataFrame, words: int) -> Frequent:
     found = map_batches(phrases.select("phrase"), marked, "place int, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     packed = np.zeros(TABLE_BITS // 64, np.int64)
     packed[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return Frequent(words, np.unpackbits(packed.view(np.uint8)).astype(bool))
+    return Frequent(words, packed.view(np.uint8))
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
@@ -53,6 +54,14 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], n_rows:
     return dealt.join(shifts, [*groups, "_bucket"]).withColumn(out, place.cast("long")).drop("_bucket", "_shift")
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: Spark keeps a Python worker for later tasks, whatever it held before."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` in batches of ``BATCH_ROWS`` at most, for functions that use this package's modules.
 
@@ -65,6 +74,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
         _SHIPPED.add(context.applicationId)
 
     def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
+        yield from function(batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
+        _return_memory()
 
     return df.mapInArrow(in_parts, schema)
