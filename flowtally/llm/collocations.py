@@ -37,7 +37,7 @@ IN_WORD = ~np.isin(np.arange(256), list(MARKS + BETWEEN))
 
 LONGEST = 5
 # Phrases that a task holds before it passes them on, and phrases of one transducer.
-HELD_PHRASES = 300_000
+HELD_PHRASES = 1_000_000
 TRANSDUCER_PHRASES = 100_000
 # Bits in a table of frequent words or pairs.
 TABLE_BITS = 1 << 24
@@ -99,7 +99,8 @@ def _shares(texts: DataFrame, lengths: Sequence[int], frequent: Frequent | None
     """Phrase counts of every task's share of ``texts`` (``lang``, ``text``); a phrase may have several rows."""
     def summed(held: list[pa.Table]) -> pa.Table:
         total = pa.concat_tables(held).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
-        return total.rename_columns(["lang", "phrase", "words", "n"])
+        # In order, neighbours begin alike and take little room on their way to the ranges.
+        return total.rename_columns(["lang", "phrase", "words", "n"]).sort_by([("lang", "ascending"), ("phrase", "ascending")])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
