@@ -3,6 +3,8 @@
 Every task counts the phrases of its share of the texts. The counts of all
 shares are summed by ranges of the sorted phrases, so phrases with a common
 beginning meet in one place and a very common beginning is divided among many.
+A few texts are counted beforehand to place the limits of these ranges; they
+decide only how evenly the work is spread.
 What is frequent goes, still in order, into count transducers, one for each
 stretch of the order. A phrase is judged by cutting it in two: its parts are
 looked up in the transducers.
@@ -16,7 +18,7 @@ frequent one but never the reverse: it saves work and changes no result.
 from __future__ import annotations
 
 import pickle
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -37,12 +39,19 @@ IN_WORD = ~np.isin(np.arange(256), list(MARKS + BETWEEN))
 
 LONGEST = 5
 # Phrases that a task holds before it passes them on, and phrases of one transducer.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 600_000
 TRANSDUCER_PHRASES = 100_000
 # Bits in a table of frequent words or pairs.
 TABLE_BITS = 1 << 24
+# Texts counted to place the limits between ranges, ranges for each shuffle partition, and phrases looked at for each range.
+PROBED_TEXTS = 2_000
+RANGES_PER_PARTITION = 6
+PROBED_PHRASES = 4
 
-COUNTS = "lang string, phrase string, words int, n bigint"
+COUNTS = "range int, lang string, phrase string, words int, n bigint"
+
+# The first phrase of each range but the lowest, as language and phrase in UTF-8.
+Limits = Sequence[tuple[bytes, bytes]]
 
 
 def _places(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -95,7 +104,15 @@ def _count_phrases(texts: Texts, langs: np.ndarray, lengths: Sequence[int], freq
             yield langs[text[at[first]]], pc.binary_join_element_wise(*found, pa.scalar(" ", pa.large_string())), length, n
 
 
-def _shares(texts: DataFrame, lengths: Sequence[int], frequent: Frequent | None = None) -> DataFrame:
+def _ranges(phrases: pa.Table, limits: Limits) -> np.ndarray:
+    """The range that each of the sorted ``phrases`` lies in."""
+    lang, phrase = phrases.column("lang"), phrases.column("phrase")
+    places = range(len(phrases))
+    starts = [bisect_left(places, limit, key=lambda i: (lang[i].as_py().encode(), phrase[i].as_py().encode())) for limit in limits]
+    return np.searchsorted(starts, places, "right").astype(np.int32)
+
+
+def _shares(texts: DataFrame, lengths: Sequence[int], frequent: Frequent | None = None, limits: Limits = ()) -> DataFrame:
     """Phrase counts of every task's share of ``texts`` (``lang``, ``text``); a phrase may have several rows."""
     def summed(held: list[pa.Table]) -> pa.Table:
         total = pa.concat_tables(held).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
@@ -116,22 +133,31 @@ def _shares(texts: DataFrame, lengths: Sequence[int], frequent: Frequent | None
             if sum(t.num_rows for t in held) > HELD_PHRASES:
                 held = [summed(held)]
                 if held[0].num_rows > HELD_PHRASES // 2:
-                    yield from _as_strings(held.pop())
+                    yield from _passed_on(held.pop(), limits)
         if held:
-            yield from _as_strings(summed(held))
+            yield from _passed_on(summed(held), limits)
+
+    return map_batches(texts, counted, COUNTS)
 
-    return saved(map_batches(texts, counted, COUNTS), "phrase-shares")
 
+def _passed_on(phrases: pa.Table, limits: Limits) -> Iterator[pa.RecordBatch]:
+    ranged = phrases.add_column(0, "range", pa.array(_ranges(phrases, limits)))
+    for batch in ranged.to_batches(max_chunksize=50_000):
+        yield batch.set_column(2, "phrase", batch.column(2).cast(pa.string()))
 
-def _as_strings(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in table.to_batches(max_chunksize=50_000):
-        yield batch.set_column(1, "phrase", batch.column(1).cast(pa.string()))
+
+def _limits(few: DataFrame, lengths: Sequence[int], frequent: Frequent | None = None) -> Limits:
+    """Limits that divide the phrases of a ``few`` texts evenly; the driver gets a fixed number of phrases for each range."""
+    ranges = RANGES_PER_PARTITION * int(few.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    phrases = _shares(few, lengths, frequent).select("lang", "phrase").distinct()
+    probed = phrases.orderBy(F.xxhash64("lang", "phrase"), "lang", "phrase").limit(PROBED_PHRASES * ranges).collect()
+    return sorted((r.lang.encode(), r.phrase.encode()) for r in probed)[PROBED_PHRASES - 1::PROBED_PHRASES]
 
 
 def _united(shares: DataFrame, least: int) -> DataFrame:
     """The shares' counts summed by ranges of the sorted phrases; phrases found ``least`` times or more."""
-    ranged = shares.repartitionByRange("lang", "phrase")
-    return saved(ranged.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-phrases")
+    summed = shares.repartition("range").groupBy("range", "lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return saved(summed.where(F.col("n") >= least).drop("range"), "frequent-phrases")
 
 
 def _frequent(phrases: DataFrame, words: int) -> Frequent:
@@ -154,11 +180,16 @@ def _frequent(phrases: DataFrame, words: int) -> Frequent:
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to ``LONGEST`` words found ``least`` times or more, and the number of words by language."""
-    shares = _shares(texts, (1,))
-    sizes = shares.groupBy("lang").agg(F.sum("n").alias("size"))
-    single = _united(shares, least)
-    pairs = _united(_shares(texts, (2,), _frequent(single, 1)), least)
-    longer = _united(_shares(texts, range(3, LONGEST + 1), _frequent(pairs, 2)), least)
+    few = saved(texts.sample(min(1.0, PROBED_TEXTS / max(1, texts.count())), seed=1), "probed-texts")
+
+    def shares(lengths: Sequence[int], frequent: Frequent | None = None) -> DataFrame:
+        return _shares(texts, lengths, frequent, _limits(few, lengths, frequent))
+
+    words = saved(shares((1,)), "word-shares")
+    sizes = words.groupBy("lang").agg(F.sum("n").alias("size"))
+    single = _united(words, least)
+    pairs = _united(shares((2,), _frequent(single, 1)), least)
+    longer = _united(shares(range(3, LONGEST + 1), _frequent(pairs, 2)), least)
     return single.unionByName(pairs).unionByName(longer), saved(sizes, "language-sizes")
 
 
