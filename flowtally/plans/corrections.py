@@ -15,7 +15,7 @@ from flowtally.operators.ingest import ROLLUP_COLUMNS, TapImport
 from flowtally.operators.rollup import flow_totals, merge_state
 from flowtally.operators.windows import window_file_manifest
 from flowtally.plans.deployment import FlowDeployment
-from flowtally.plans.imports import new_state
+from flowtally.plans.imports import arrival_runs, new_state
 from flowtally.schema import DEFAULT_INCOMING, FLOW_KEY, STATE_COLUMNS
 from flowtally.session import fresh_folder
 from flowtally.sources.flowstore import Commit, FlowStore, History
@@ -71,10 +71,6 @@ def corrected_windows(spark: SparkSession, folder: str, runs: int = 3, incoming:
     """The flow totals after importing all deliveries in ``runs`` runs by arrival, with corrections restated."""
     d = FlowDeployment(spark, folder, incoming)
     store = FlowStore(spark, fresh_folder(spark, "corrected-state"))
-    arrival = F.unix_micros("arrived_at")
-    first, last = d.tap_files.agg(F.min(arrival), F.max(arrival)).first()
-    if first is not None:
-        for i in range(runs):
-            begin, end = (first + (last + 1 - first) * k // runs for k in (i, i + 1))
-            import_corrections(store, d.tap_files.where((arrival >= begin) & (arrival < end)), d.tap_lines, incoming)
+    for files in arrival_runs(d.tap_files, runs):
+        import_corrections(store, files, d.tap_lines, incoming)
     return store.flows()

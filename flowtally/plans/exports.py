@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowtally.operators import lookups
+from flowtally.operators.pseudonyms import pseudonymous_flows
 from flowtally.plans import queries
 from flowtally.plans.deployment import FlowDeployment
-from flowtally.schema import REPORT_COLUMNS
+from flowtally.schema import FLOW_KEY, REPORT_COLUMNS
 from flowtally.session import fresh_folder
 from flowtally.sources.export import export_report, read_report_text, write_report_text
 from flowtally.sources.flowstore import FlowStore
@@ -41,6 +42,18 @@ def export_report_text(spark: SparkSession, folder: str, path: str | None = None
     return read_report_text(spark, path)
 
 
+def shared_flow_extract(spark: SparkSession, folder: str, k: str = "share-1", path: str | None = None) -> DataFrame:
+    """Write the flow totals under pseudonymous addresses as Parquet and read them back.
+
+    ``k`` is the secret behind the pseudonyms; neither it nor a true address gets into the files.
+    """
+    path = path or fresh_folder(spark, "shared-extract")
+    hidden = pseudonymous_flows(FlowDeployment(spark, folder).flows, k)
+    # Sorted, as the order that the true addresses leave would give hints on them.
+    hidden.orderBy(*FLOW_KEY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lookup_refresh(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Replay every lookup delivery in arrival order into a lookup store; return its hosts.
 

@@ -9,6 +9,7 @@ as one version of a :class:`~flowtally.sources.flowstore.FlowStore`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -173,12 +174,23 @@ def import_resume_after_stop(spark: SparkSession, folder: str, runs: int = 4,
     return store.flows().select(*STATE_COLUMNS)
 
 
-def _arrival_month() -> Column:
+def arrival_runs(tap_files: DataFrame, runs: int) -> Iterator[DataFrame]:
+    """``tap_files`` dealt into ``runs`` equal stretches of arrival time; nothing if there are no files."""
+    arrival = F.unix_micros("arrived_at")
+    first, last = tap_files.agg(F.min(arrival), F.max(arrival)).first()
+    for i in range(runs if first is not None else 0):
+        begin, end = (first + (last + 1 - first) * k // runs for k in (i, i + 1))
+        yield tap_files.where((arrival >= begin) & (arrival < end))
+
+
+def arrival_month() -> Column:
+    """UTC month of arrival as ``yyyy-MM``."""
     return F.date_format(utc_date(F.col("arrived_at")), "yyyy-MM")
 
 
-def _arrival_months(tap_files: DataFrame) -> list[str]:
-    return [row[0] for row in tap_files.select(_arrival_month().alias("month")).distinct().orderBy("month").collect()]
+def arrival_months(files: DataFrame) -> list[str]:
+    """The UTC months in which any of ``files`` arrived, in order."""
+    return [row[0] for row in files.select(arrival_month().alias("month")).distinct().orderBy("month").collect()]
 
 
 def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT_INCOMING) -> DataFrame:
@@ -189,9 +201,9 @@ def incremental_import(spark: SparkSession, folder: str, incoming: str = DEFAULT
     """
     d = FlowDeployment(spark, folder, incoming)
     store = FlowStore(spark, fresh_folder(spark, "flow-state"))
-    months = _arrival_months(d.tap_files)
+    months = arrival_months(d.tap_files)
     for m in months + months[-1:]:
-        import_run(store, d.tap_files.where(_arrival_month() == m), d.tap_lines, incoming)
+        import_run(store, d.tap_files.where(arrival_month() == m), d.tap_lines, incoming)
     return store.flows()
 
 
@@ -199,8 +211,8 @@ def flow_state_retention(spark: SparkSession, folder: str, k: int = 3, incoming:
     """Import month by month while only the ``k`` newest versions of the state are kept; describe those that remain."""
     d = FlowDeployment(spark, folder, incoming)
     store = FlowStore(spark, fresh_folder(spark, "flow-state"))
-    for m in _arrival_months(d.tap_files):
-        if import_run(store, d.tap_files.where(_arrival_month() == m), d.tap_lines, incoming, label=m).commit:
+    for m in arrival_months(d.tap_files):
+        if import_run(store, d.tap_files.where(arrival_month() == m), d.tap_lines, incoming, label=m).commit:
             store.retain(k)
     found = spark.createDataFrame([], "run_month string, windows bigint, flows bigint, total_volume bigint")
     for version in store.versions():

@@ -858,6 +858,32 @@ FROM report
 """
 
 
+TIERED_FLOW_HISTORY = _with(IMPORT_CTES) + """,
+periods AS (
+  SELECT r.*, CASE WHEN start_ts >= midnight - INTERVAL 7 DAY THEN 'window' WHEN start_ts >= midnight - INTERVAL 90 DAY THEN 'hour' ELSE 'day' END AS grain
+  FROM rollup r, (SELECT date_trunc('day', max(end_ts)) AS midnight FROM ledger)
+)
+SELECT grain, CASE grain WHEN 'window' THEN start_ts ELSE date_trunc(grain, start_ts) END AS period_start,
+  src, dst, application, dport, CAST(sum(total_volume) AS BIGINT) AS total_volume, CAST(sum(dst_to_src) AS BIGINT) AS dst_to_src,
+  CAST(sum(src_to_dst) AS BIGINT) AS src_to_dst, count(*) AS windows
+FROM periods GROUP BY ALL"""
+
+# Each bit of an address is flipped or not by a hash of the secret and the bits before it.
+SHARED_FLOW_EXTRACT = _with(IMPORT_CTES) + """,
+addresses AS (SELECT DISTINCT unnest([src_int, dst_int]) AS address FROM flows),
+bits AS (SELECT address, right(lpad(bin(address), 32, '0'), 32) AS bits, unnest(range(1, 33)) AS i FROM addresses),
+flipped AS (
+  SELECT address, i, CAST(bits[i] AS BIGINT) <> CAST(sha256('share-1|' || left(bits, i - 1))[1] >= '8' AS BIGINT) AS bit FROM bits
+),
+hidden AS (
+  SELECT address, concat_ws('.', v // 16777216, v // 65536 % 256, v // 256 % 256, v % 256) AS pseudonym
+  FROM (SELECT address, CAST(sum(CAST(bit AS BIGINT) << (32 - i)) AS BIGINT) AS v FROM flipped GROUP BY address)
+)
+SELECT s.pseudonym AS src, d.pseudonym AS dst, application, dport, total_volume, dst_to_src, src_to_dst, last_seen,
+  md5(s.pseudonym || '|' || d.pseudonym || '|' || CAST(dport AS VARCHAR)) AS unique_key
+FROM flows JOIN hidden s ON s.address = src_int JOIN hidden d ON d.address = dst_int"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for the reports that have one."""
     return {
@@ -937,4 +963,6 @@ def all_queries() -> dict[str, str]:
         "host_inventory": HOST_INVENTORY,
         "monthly_service_chargeback": MONTHLY_SERVICE_CHARGEBACK,
         "export_report_text": EXPORT_REPORT_TEXT,
+        "tiered_flow_history": TIERED_FLOW_HISTORY,
+        "shared_flow_extract": SHARED_FLOW_EXTRACT,
     }

@@ -6,7 +6,7 @@ import pytest
 from support import duckdb_rows, normalized, spark_rows, diff
 
 from flowtally.plans.deployment import FlowDeployment
-from flowtally.plans import corrections, exports, imports
+from flowtally.plans import corrections, exports, history, imports
 from flowtally.plans import queries as q
 from flowtally.plans.reference_sql import all_queries
 from flowtally.streaming import imports as stream
@@ -88,6 +88,8 @@ QUERIES = {
     "monthly_burst_billing": q.monthly_burst_billing,
     "monthly_service_chargeback": q.monthly_service_chargeback,
     "export_report_text": exports.export_report_text,
+    "tiered_flow_history": history.tiered_flow_history,
+    "shared_flow_extract": exports.shared_flow_extract,
 }
 
 
