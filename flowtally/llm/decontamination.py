@@ -9,6 +9,7 @@ positions in the original text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from flowtally.llm.work import map_batches, saved
 
 WINDOW_WORDS = 13
-# Benchmark text in one automaton, which takes about 600 bytes for each of them in every Python worker.
-MAX_BENCHMARK_BYTES = 1_000_000
+# Benchmark text in one automaton, which takes about 200 bytes for each of them in every Python worker.
+MAX_BENCHMARK_BYTES = 2_500_000
+OTHER_WORD = "\0\0"
 # On UTF-8 bytes: digits, letters and everything beyond ASCII are words; A-Z becomes a-z.
 NORMAL = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256)
@@ -46,19 +48,30 @@ def normal_words(text: str | None) -> list[bytes]:
 
 
 class PassageScanner:
-    """The automaton over the windows of ``items``, pairs of an id and a text."""
+    """The automaton over the windows of ``items``, pairs of an id and a text.
+
+    Each word of the benchmark is a pair of letters to it, the first from one
+    alphabet and the second from another, so that it has few nodes, none with
+    many branches, and finds whole words only. All other words are one pair.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW_WORDS):
-        owners: dict[bytes, set[str]] = defaultdict(set)
-        for item, text in items:
-            words = normal_words(text)
-            for at in range(max(1, len(words) - window + 1) if words else 0):
-                owners[b" ".join(words[at:at + window])].update([] if item is None else [item])
+        texts = [(item, normal_words(text)) for item, text in items]
+        vocabulary = dict.fromkeys(word for _, words in texts for word in words)
+        base = math.isqrt(len(vocabulary)) + 1
+        self.letters = {word: chr(1 + at // base) + chr(1 + base + at % base) for at, word in enumerate(vocabulary)}
+        owners: dict[str, set[str]] = defaultdict(set)
+        for item, words in texts:
+            line = "".join([self.letters[word] for word in words])
+            for at in range(0, max(1, len(line) - 2 * window + 1) if line else 0, 2):
+                owners[line[at:at + 2 * window]].update([] if item is None else [item])
         self.automaton = ahocorasick.Automaton()
-        for passage, ids in owners.items():
-            # Latin-1 gives every byte one character; the spaces keep matches to whole words.
-            self.automaton.add_word(f" {passage.decode('latin-1')} ", (passage.count(b" ") + 1, frozenset(ids)))
-        if owners:
+        shared: dict[frozenset[str], frozenset[str]] = {}
+        while owners:
+            passage, found = owners.popitem()
+            ids = frozenset(found)
+            self.automaton.add_word(passage, (len(passage) // 2, shared.setdefault(ids, ids)))
+        if len(self.automaton):
             self.automaton.make_automaton()
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
@@ -68,17 +81,15 @@ class PassageScanner:
         items: set[str] = set()
         if not words or not len(self.automaton):
             return len(words), runs, items
-        line = f" {b' '.join(words).decode('latin-1')} "
-        at, seen = 0, 0
-        for last, (length, ids) in self.automaton.iter(line):
-            at += line.count(" ", seen, last)
-            seen = last
+        letters = self.letters.get
+        for last, (length, ids) in self.automaton.iter("".join([letters(word, OTHER_WORD) for word in words])):
             items |= ids
             # Matches come by their ends, so a longer window can reach back over earlier runs.
-            start = at - length
+            end = last // 2 + 1
+            start = end - length
             while runs and runs[-1][1] >= start:
                 start = min(start, runs.pop()[0])
-            runs.append((start, at))
+            runs.append((start, end))
         return len(words), runs, items
 
 

@@ -2,13 +2,15 @@
 
 A word's hash is the difference of two running sums over the bytes before its
 end and before its start, scaled back to position 0, so no Python code runs
-per word. Hashes have 64 bits and depend on the word's bytes alone.
+per word. Sums of that kind can be made to agree for long words, so those are
+hashed one by one. Hashes have 64 bits and depend on the word's bytes alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 
 # Bytes handled at once; one longer text is handled alone.
 SLICE_BYTES = 1_000_000
+# Longest word whose hash comes from the running sums.
+LONG_WORD = 64
 SPACES = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15
 FOLD = np.arange(256, dtype=np.uint8)
@@ -45,7 +49,7 @@ class Texts:
     """Some texts as one byte array; ``offsets`` has where each begins and the end of the last."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = EXACT):
-        self.data, self.offsets = data, offsets
+        self.data, self.offsets, self._letters = data, offsets, letters
         size = max(SLICE_BYTES, 1 << int(len(data)).bit_length()) + 1
         up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
@@ -67,7 +71,11 @@ class Texts:
         return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        found = mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        for at in np.flatnonzero(ends - starts > LONG_WORD):
+            word = self._letters[self.data[starts[at]:ends[at]]]
+            found[at] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return found
 
     def bounds(self, starts: np.ndarray) -> np.ndarray:
         """For each text, the index of its first piece; then the number of pieces."""
