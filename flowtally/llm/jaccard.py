@@ -6,10 +6,11 @@ pivots here come from signatures: the universe of shingles is cut into blocks,
 finer for larger sets, so that two linked sets must agree in one block at least.
 The smallest set with a signature is the pivot of a region, and every set that
 shares one of its signatures is replicated into it. Size rings, joined with
-their neighbours across the boundary, keep the number of blocks fitting.
-Regions with too many shingles are divided again into pairs of parts, and each
+their neighbours across the boundary, keep the number of blocks fitting. A
 region is joined exactly by comparing with one pivot after another, skipping
-what the triangle inequality rules out and what is linked already.
+what the triangle inequality rules out and what is linked already. Regions with
+too many shingles are divided: each part meets the pivot first, which links most
+near copies, and then only sets that are still apart meet one another.
 """
 
 from __future__ import annotations
@@ -108,23 +109,26 @@ def signatures(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def region_links(values: np.ndarray, offsets: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def region_links(values: np.ndarray, offsets: np.ndarray, percent: int, component: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets of a region which links of ``percent`` or more connect.
 
     Each set in turn is the pivot for the later ones outside its component.
     Distances to the first pivot rule out sets that lie further apart than a link.
+    ``component`` numbers the sets by what is linked already.
     """
     sizes = np.diff(offsets)
     n = len(sizes)
     _, codes = np.unique(values, return_inverse=True)
     marked = np.zeros(int(codes.max()) + 1 if len(codes) else 1, bool)
-    component = np.arange(n)
+    component = np.arange(n) if component is None else component.copy()
     reach = 1 - percent / 100 + 1e-9
     first_distance = None
     links = []
     for pivot in range(n - 1):
-        others = np.arange(pivot + 1, n)
-        others = others[component[others] != component[pivot]]
+        others = pivot + 1 + np.flatnonzero(component[pivot + 1:] != component[pivot])
+        if not len(others):
+            # All that are left are linked.
+            break
         small, large = np.minimum(sizes[others], sizes[pivot]), np.maximum(sizes[others], sizes[pivot])
         if first_distance is not None:
             near = np.abs(first_distance[others] - first_distance[pivot]) <= reach
@@ -133,18 +137,19 @@ def region_links(values: np.ndarray, offsets: np.ndarray, percent: int) -> list[
             continue
         own = codes[offsets[pivot]:offsets[pivot + 1]]
         marked[own] = True
-        if 4 * len(others) < n:
+        if first_distance is not None and 4 * len(others) < n:
             shared = np.array([np.count_nonzero(marked[codes[offsets[o]:offsets[o + 1]]]) for o in others])
         else:
-            shared = np.add.reduceat(marked[codes], offsets[:-1], dtype=np.int64)[others]
+            all_shared = np.add.reduceat(marked[codes], offsets[:-1], dtype=np.int64)
+            shared = all_shared[others]
+            if first_distance is None:
+                first_distance = 1 - all_shared / (sizes + sizes[pivot] - all_shared)
         marked[own] = False
-        union = sizes[others] + sizes[pivot] - shared
-        if first_distance is None:
-            first_distance = np.concatenate(([0.0], 1 - shared / union))
-        for other in others[100 * shared >= percent * union]:
-            if component[other] != component[pivot]:
-                component[component == component[other]] = component[pivot]
-                links.append((pivot, int(other)))
+        linked = others[100 * shared >= percent * (sizes[others] + sizes[pivot] - shared)]
+        if len(linked):
+            joined, first = np.unique(component[linked], return_index=True)
+            component[np.isin(component, joined)] = component[pivot]
+            links.extend((pivot, int(other)) for other in linked[first])
     return links
 
 
@@ -200,7 +205,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, percent: int =
     shared = signed.withColumns({"pivot": F.min("set").over(holders), "other": F.max("set").over(holders)}).where("pivot <> other")
     sizes = rows.where("set is not null").select("set", "n_shingles").distinct()
     members = saved(shared.select("pivot", "set").distinct().join(sizes, "set"), "jaccard-regions")
-    links = saved(_links(texts, rows, members, shingle_words, percent), "jaccard-links")
+    links = _links(texts, rows, members, shingle_words, percent)
     roots = component_roots(links).withColumnRenamed("node", "set")
     smallest = rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
     grouped = smallest.join(roots, "set", "left").where("root is not null or copies > 1").withColumn("root", F.coalesce("root", "set"))
@@ -210,15 +215,53 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, percent: int =
 
 
 def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Compare the sets of every region and return the links ``a``, ``b`` between set hashes."""
-    parts = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int").alias("parts"))
+    """Links ``a``, ``b`` between set hashes that connect all sets which links of ``percent`` or more connect."""
+    parts = F.least(F.ceil(F.sum("n_shingles") / REGION_SHINGLES), F.count(F.lit(1))).cast("int")
+    large = saved(members.groupBy("pivot").agg(parts.alias("parts")).where("parts > 1"), "jaccard-large")
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
-    # A set meets every part of its region once; a region of one part is joined as it is.
-    cells = members.join(parts, "pivot").select(
-        "pivot", "set", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with")
-    ).select("pivot", "set", F.least("part", "with").alias("part"), F.greatest("part", "with").alias("with"))
+    # Every part holds the pivot, so its near copies are linked in time proportional to their number.
+    cells = members.join(large, "pivot", "left").select("pivot", "set", F.col("set").alias("root"), F.explode(
+        F.when(F.col("parts").isNull(), F.array(F.lit(0)))
+        .when(F.col("set") == F.col("pivot"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
+    ).alias("cell")).withColumn("cell", F.col("cell").cast("string"))
+    links = saved(_compared(texts, rows, cells, shingle_words, percent), "jaccard-links")
+    if large.isEmpty():
+        return links
+    apart = saved(_still_apart(members.join(large.select("pivot"), "pivot"), links), "jaccard-apart")
+    if apart.isEmpty():
+        return links
+    return links.union(_compared(texts, rows, apart, shingle_words, percent))
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells (``pivot``, ``cell``) in which all sets of large regions meet that ``links`` leave in different components.
+
+    A component that fills half a region or more has pieces of its own, which need not meet one another; the other
+    sets of a region share mixed pieces. Any two pieces make a cell.
+    """
+    half = REGION_SHINGLES / 2
+    roots = component_roots(links).withColumnRenamed("node", "set")
+    sets = saved(members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "jaccard-rooted")
+    weights = sets.groupBy("pivot", "root").agg(F.sum("n_shingles").alias("weight"))
+    # A few rows for each half region of shingles.
+    own = saved(weights.where(F.col("weight") > half).select("pivot", "root", F.col("root").cast("string").alias("lot")), "jaccard-lots")
+    lots = sets.join(own, ["pivot", "root"], "left").withColumn("lot", F.coalesce("lot", F.lit("mixed")))
+    slices = F.least(F.ceil(F.sum("n_shingles") / half), F.count(F.lit(1)))
+    sizes = lots.groupBy("pivot", "lot").agg(slices.alias("slices"))
+    slice_ = F.pmod(F.xxhash64("set"), F.col("slices"))
+    dealt = saved(lots.join(sizes, ["pivot", "lot"]).withColumn("piece", F.concat_ws(":", "lot", slice_)), "jaccard-pieces")
+    pieces = saved(dealt.select("pivot", "lot", "piece").distinct(), "jaccard-lots")
+    other = pieces.select("pivot", F.col("lot").alias("other_lot"), F.col("piece").alias("other"))
+    pairs = pieces.join(other, "pivot").where("piece <= other and (lot <> other_lot or lot = 'mixed')")
+    ends = F.array_distinct(F.array("piece", "other"))
+    cells = pairs.select("pivot", F.concat_ws(" ", "piece", "other").alias("cell"), F.explode(ends).alias("piece"))
+    return dealt.join(cells, ["pivot", "piece"]).select("pivot", "set", "root", "cell")
+
+
+def _compared(texts: DataFrame, rows: DataFrame, cells: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between the sets of each cell (``pivot``, ``cell``) that differ in ``root``, what they are linked to already."""
     wanted = saved(
-        rows.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct(),
+        rows.join(cells.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct(),
         "jaccard-wanted",
     )
     chosen = texts.join(broadcast_if_bounded(wanted, wanted.count()), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
@@ -232,14 +275,18 @@ def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, shingle_words:
     sets = map_batches(chosen.select("text"), named, "set bigint, text string").dropDuplicates(["set"])
 
     def joined(region: pa.Table) -> pa.Table:
-        region = region.select(["set", "text"]).sort_by("set").combine_chunks()
+        region = region.select(["set", "root", "text"])
+        _, component, members = np.unique(region.column("root").to_numpy(), return_inverse=True, return_counts=True)
+        # Sets of small components come first: once they are compared, a large one needs nothing more.
+        order = np.lexsort((region.column("set").to_numpy(), members[component]))
+        region = region.take(pa.array(order))
         shingles = [s for chunk in region.column("text").chunks for s in shingle_sets(chunk, shingle_words)]
         offsets = np.cumsum([0, *map(len, shingles)])
         ids = region.column("set").to_numpy()
-        found = np.array(region_links(np.concatenate(shingles), offsets, percent), np.int64).reshape(-1, 2)
+        found = np.array(region_links(np.concatenate(shingles), offsets, percent, component[order]), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    return cells.join(sets, "set").groupBy("pivot", "part", "with").applyInArrow(joined, "a bigint, b bigint").distinct()
+    return cells.join(sets, "set").groupBy("pivot", "cell").applyInArrow(joined, "a bigint, b bigint").distinct()
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

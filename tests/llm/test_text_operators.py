@@ -18,6 +18,7 @@ from flowtally.llm.decontamination import find_passages
 from flowtally.llm.secret_scan import redacted, scan_secrets
 from flowtally.llm.sharding import balanced_shards
 from flowtally.llm.url_rules import judge_urls
+from flowtally.llm.words import text_slices
 from flowtally.llm.work import saved
 
 TEXT = "doc_id bigint, text string"
@@ -60,6 +61,51 @@ def test_large_regions_are_divided(spark, documents, monkeypatch):
     assert sorted(jaccard.near_duplicates(documents).collect(), key=str) == whole
 
 
+def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
+    """Copies drift away from the first text step by step, so that many lie beyond a link from any one pivot."""
+    words = prose(7, 200).split()
+    texts = []
+    for i in range(120):
+        texts.append(" ".join(words))
+        words[(i * 37) % 200] = f"new{i}"
+    texts += [" ".join(words[:60] + prose(i, 140).split()) for i in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), TEXT)
+    monkeypatch.setattr(jaccard, "REGION_SHINGLES", 3000)
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(rows).collect()}
+    sets = [{tuple(t[k:k + 3]) for k in range(len(t) - 2)} for t in (text.split() for text in texts)]
+    expected = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            if 100 * len(own & sets[j]) >= 90 * len(own | sets[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert found == dict(enumerate(expected))
+    assert set(expected[:120]) == {0}
+
+
+def test_work_grows_with_a_group_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "REGION_SHINGLES", 1000)
+
+    def compared(copies: int, others: int) -> int:
+        """Rows that meet again after all but ``others`` sets of a region were linked to its pivot."""
+        members = spark.range(copies + others).select(F.lit(0).cast("long").alias("pivot"), F.col("id").alias("set"), F.lit(100).cast("long").alias("n_shingles"))
+        links = spark.range(1, copies).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+        return jaccard._still_apart(members, links).count()
+
+    assert compared(300, 0) == 0
+    assert compared(400, 5) < 2.2 * compared(200, 5)
+
+
+def test_long_words_do_not_collide():
+    """Two words made up so that their running sums agree: each doubles by its own opposite."""
+    one, two = b"a", b"b"
+    while len(one) < 2048:
+        one, two = one + two, two + one
+    texts = next(text_slices(pa.array([f"{one.decode()} {two.decode()} {one.decode()}"])))
+    first, second, third = texts.hashes(*texts.pieces(b" "))
+    assert first == third != second
+
+
 def test_shards_are_even_and_keep_links(spark):
     links = ["a"] * 30 + ["b"] * 5 + ["c"] * 2 + [None] * 66
     rows = saved(spark.createDataFrame(list(enumerate(links)), "row bigint, link string"), "test-links")
