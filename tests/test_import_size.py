@@ -8,12 +8,22 @@ from builders import FLOW_HEADER, Deliveries
 from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import strict_long
+from flowtally.operators import models
 from flowtally.operators.ingest import SHARE_BYTES, TapImport
 from flowtally.sources.flowstore import LEDGER_SCHEMA
 from flowtally.sources.folder import new_window_files
 from flowtally.sources.tables import DeliveryTables
 
 
+def counted(df, column, seen):
+    """``df`` that adds 1 to ``seen`` whenever a row of ``column`` is worked out."""
+    def look(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(look, df.schema[column].dataType)(column))
+
+
 def test_lines_are_dealt_into_more_shares_for_more_text(spark, scratch):
     # Made-up deliveries for the test; the second claims to be large.
     d = Deliveries()
@@ -43,3 +53,16 @@ def test_reports_on_window_files_do_not_read_their_texts(spark, scratch, capsys)
     assert "content" not in capsys.readouterr().out
     assert [(r.header, r.byte_size > 0) for r in files.orderBy("file_name").collect()] == [(FLOW_HEADER, True), (None, False)]
     assert [(r.line_no, r.line) for r in lines.collect()] == [(2, "10.0.0.1,10.0.0.2,A,1,5,2,3")]
+
+
+def test_classifier_works_out_the_flows_once(spark):
+    # Made-up flows for the test.
+    flows = spark.range(400).select(
+        F.lit("10.0.0.1").alias("src"), F.concat(F.lit("10.0.1."), F.col("id") % 7).alias("dst"),
+        F.when(F.col("id") % 3 == 0, "A").otherwise("B").alias("application"), (F.col("id") % 3).cast("int").alias("dport"),
+        (F.col("id") % 7).alias("dst_int"), F.md5(F.col("id").cast("string")).alias("unique_key"),
+    )
+    seen = spark.sparkContext.accumulator(0)
+    scored = models.application_classifier(counted(flows, "dst_int", seen)).collect()
+    assert seen.value == 400
+    assert scored and all(r.predicted == r.application for r in scored)
