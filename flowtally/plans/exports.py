@@ -15,7 +15,7 @@ from flowtally.operators.pseudonyms import pseudonymous_flows
 from flowtally.plans import queries
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import FLOW_KEY, REPORT_COLUMNS
-from flowtally.session import fresh_folder
+from flowtally.session import fresh_folder, stored
 from flowtally.sources.export import export_report, read_report_text, write_report_text
 from flowtally.sources.flowstore import FlowStore
 
@@ -49,8 +49,9 @@ def shared_flow_extract(spark: SparkSession, folder: str, k: str = "share-1", pa
     """
     path = path or fresh_folder(spark, "shared-extract")
     hidden = pseudonymous_flows(FlowDeployment(spark, folder).flows, k)
-    # Sorted, as the order that the true addresses leave would give hints on them.
-    hidden.orderBy(*FLOW_KEY).write.parquet(path)
+    # Sorted, as the order that the true addresses leave would give hints on them. A sort
+    # reads its rows twice, so the pseudonyms are stored first.
+    stored(hidden, "pseudonyms").orderBy(*FLOW_KEY).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.numbers import strict_long
 from flowtally.operators import models
 from flowtally.operators.ingest import SHARE_BYTES, TapImport
+from flowtally.plans import exports
 from flowtally.sources.flowstore import LEDGER_SCHEMA
 from flowtally.sources.folder import new_window_files
 from flowtally.sources.tables import DeliveryTables
@@ -66,3 +67,9 @@ def test_classifier_works_out_the_flows_once(spark):
     scored = models.application_classifier(counted(flows, "dst_int", seen)).collect()
     assert seen.value == 400
     assert scored and all(r.predicted == r.application for r in scored)
+
+
+def test_extract_works_out_pseudonyms_once(spark, scratch, sample_folder, monkeypatch):
+    seen, hide = spark.sparkContext.accumulator(0), exports.pseudonymous_flows
+    monkeypatch.setattr(exports, "pseudonymous_flows", lambda flows, k: counted(hide(flows, k), "src", seen))
+    assert exports.shared_flow_extract(spark, sample_folder, path=os.path.join(scratch, "extract")).count() == seen.value
