@@ -28,8 +28,13 @@ def _shrink(summary: pd.Series, counters: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def heavy_hitters(df: DataFrame, key_col: str, weight_col: str, counters: int = 2000) -> tuple[DataFrame, int]:
-    """``key_col, est_volume`` for keys that survive the summary (positive weights only), and the total weight.
+def heavy_hitters(df: DataFrame, key_col: str, weight_col: str, counters: int = 2000) -> DataFrame:
+    """``key_col, est_volume`` for keys that survive the summary (positive weights only)."""
+    return hitters_and_total(df, key_col, weight_col, counters)[0]
+
+
+def hitters_and_total(df: DataFrame, key_col: str, weight_col: str, counters: int) -> tuple[DataFrame, int]:
+    """The :func:`heavy_hitters` of ``df`` and its total weight.
 
     ``df`` is read once; the summaries are stored before they are merged.
     """
@@ -64,7 +69,7 @@ def top_talkers(kept_rows: DataFrame, share: float = 0.0095, counters: int = 200
     With the default counters the estimate error is at most 0.05% of the
     total, so every source with 1% or more is reported and none under 0.9%.
     """
-    hitters, total = heavy_hitters(kept_rows, "src", "total_value", counters)
+    hitters, total = hitters_and_total(kept_rows, "src", "total_value", counters)
     if total == 0:
         return kept_rows.sparkSession.createDataFrame([], "src string, est_volume bigint, share double")
     return hitters.where(F.col("est_volume") >= F.lit(share * total)).select(
