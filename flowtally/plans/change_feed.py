@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.operators import lookups
 from flowtally.operators.enrich import label_flows
 from flowtally.operators.ingest import TapImport
-from flowtally.operators.rollup import merge_state
+from flowtally.operators.rollup import compared_totals
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.plans.imports import arrival_month, arrival_months, import_run
 from flowtally.schema import DEFAULT_INCOMING, FLOW_KEY, VOLUMES
@@ -27,25 +27,29 @@ def publish_changes(store: FlowStore, month: str, tap_files: DataFrame, tap_line
 
     Totals and changes are committed together, once for each month: a stopped run leaves
     nothing behind, and running a month again does nothing. Months must come in order.
-    Only flows with new traffic are compared, unless lookup files came that can relabel all.
+    Only flows with new traffic are labelled, unless lookup files came that can relabel all.
     """
     arrived = lookup_files.where(arrival_month() <= month)
     latest = store.latest()
     relabelled = latest is not None and not arrived.where(arrival_month() > latest.label).isEmpty()
 
+    def loaded(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return tuple(load(files, lookup_lines).checkpoint() for load in (lookups.load_hosts, lookups.load_dest_map))
+
     def changes(run: TapImport, store: FlowStore) -> dict[str, DataFrame]:
-        hosts, dest_map = (load(arrived, lookup_lines).checkpoint() for load in (lookups.load_hosts, lookups.load_dest_map))
-        flows, published = store.flows(), store.output_history("changes")
-        if published is None:
-            published = store.spark.createDataFrame([], CHANGES)
-        if not relabelled:
-            touched = run.rollup.select(*FLOW_KEY).distinct()
-            flows, published = (rows.join(touched, FLOW_KEY, "left_semi") for rows in (flows, published))
-        before = published.groupBy(*FLOW_KEY).agg(F.max_by(F.struct(*SHOWN), "run_month").alias("before"))
-        report = label_flows(merge_state(flows, run.rollup), hosts, dest_map).select(*FLOW_KEY, F.struct(*SHOWN).alias("now"))
-        changed = report.join(before, FLOW_KEY, "left").where(~F.col("now").eqNullSafe(F.col("before")))
-        change = F.when(F.col("before").isNull(), "insert").otherwise("update")
-        return {"changes": changed.select(F.lit(month).alias("run_month"), change.alias("change"), *FLOW_KEY, "now.*")}
+        flows = compared_totals(store.flow_rows(), run.rollup)
+        changed = F.col("moved")
+        if relabelled:
+            # The names that the last run gave follow from the lookups it had, so what it published is not read again.
+            flows = label_flows(flows, *loaded(lookup_files.where(arrival_month() <= latest.label)))
+            flows = flows.withColumnsRenamed({name: f"old_{name}" for name in LABELS})
+            for name in LABELS:
+                changed = changed | ~F.col(name).eqNullSafe(F.col(f"old_{name}"))
+        else:
+            flows = flows.where(changed)
+        report = label_flows(flows, *loaded(arrived)).where(changed)
+        change = F.when(F.col("known"), "update").otherwise("insert")
+        return {"changes": report.select(F.lit(month).alias("run_month"), change.alias("change"), *FLOW_KEY, *SHOWN)}
 
     import_run(store, tap_files.where(arrival_month() == month), tap_lines, incoming, batch_id=int(month.replace("-", "")),
                extra_outputs=changes, label=month)

@@ -60,6 +60,21 @@ def test_a_month_is_published_once(spark, scratch):
     assert rows(store.output_history("changes")) == sorted((c for c in CHANGED if c[0] < "2026-03"), key=repr)
 
 
+def test_published_rows_are_not_read_again(spark, scratch, monkeypatch):
+    d = FlowDeployment(spark, deliveries().write(os.path.join(scratch, "tables")))
+    store = FlowStore(spark, os.path.join(scratch, "state"))
+    history = store.output_history
+
+    def unpublished(name: str):
+        assert name != "changes"
+        return history(name)
+
+    monkeypatch.setattr(store, "output_history", unpublished)
+    for month in ("2026-01", "2026-02", "2026-03"):
+        change_feed.publish_changes(store, month, d.tap_files, d.tap_lines, d.lookup_files, d.lookup_lines)
+    assert rows(history("changes")) == sorted((c for c in CHANGED if c[0] < "2026-04"), key=repr)
+
+
 def test_latest_changes_give_the_report(spark, sample_folder):
     feed = change_feed.report_change_feed(spark, sample_folder)
     latest = feed.groupBy("src", "dst", "application", "dport").agg(F.max_by(F.struct(*change_feed.SHOWN), "run_month").alias("row"))
