@@ -7,8 +7,11 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from builders import Deliveries
+from pyspark.sql import functions as F
 
 from flowtally.operators.ingest import ROLLUP_COLUMNS, file_status
+from flowtally.operators.rollup import pack_last_seen, pack_window
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.schema import STATE_COLUMNS
 from flowtally.sources.flowstore import FlowStore
@@ -62,3 +65,26 @@ def test_stream_with_restarts_equals_batch(spark, sample_folder, scratch, per_tr
     alerts = job.history("new_flow_alerts")
     assert alerts.count() == batch.flows.count()
     assert alerts.select("src", "dst", "application", "dport").distinct().count() == alerts.count()
+
+
+def test_known_flows_are_not_added_up_for_alerts(spark, scratch, monkeypatch):
+    # Made-up flows: the second batch has one that is known and one that is new.
+    d = Deliveries()
+    d.tap("TAP_2026-01-01_00-00_00-15.csv", ["10.0.0.1,10.0.0.9,A,1,5,0,5"])
+    d.tap("TAP_2026-01-01_00-15_00-30.csv", ["10.0.0.1,10.0.0.9,A,1,5,0,5", "10.0.0.2,10.0.0.9,A,1,5,0,5"])
+    tables = DeliveryTables(spark, d.write(os.path.join(scratch, "tables")))
+    store = FlowStore(spark, os.path.join(scratch, "state"))
+    job = StreamingImport(spark, store, tables, reports=("new_flow_alerts",))
+    job.process_batch(tables.tap_files.where("file_id = 1000"), 0)
+    monkeypatch.setattr(store, "flows", None)
+    job.process_batch(tables.tap_files.where("file_id = 1001"), 1)
+    assert sorted_rows(job.history("new_flow_alerts"), ["src", "file_id"]) == [("10.0.0.1", 1000), ("10.0.0.2", 1001)]
+
+
+def test_last_window_is_rebuilt_from_its_token(spark):
+    # A quarter-hour, one that ends at midnight and a whole day.
+    ends = [("2026-01-01_10-00_10-15", "2026-01-01 10:15", 15), ("2026-01-01_23-45_00-00", "2026-01-02 00:00", 15),
+            ("2026-01-01_06-30_06-30", "2026-01-02 06:30", 1440)]
+    rows = spark.createDataFrame(ends, "token string, ended string, minutes int").withColumn("ended", F.to_timestamp("ended"))
+    length = pack_last_seen(F.col("token"), F.col("ended")) - pack_window(F.col("ended"), F.col("ended"))
+    assert rows.where(length != F.col("minutes")).isEmpty()
