@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowtally.llm.hashed_counts import bucket_counts
 from flowtally.llm.words import SPACES, Texts, per_text, text_slices, windows
-from flowtally.llm.work import map_batches, saved
+from flowtally.llm.work import map_batches
 
 BUCKET_BITS = 16
 LEAST_SCORE = -0.3
@@ -101,13 +101,21 @@ def score_quality(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), scored, REPORT_DDL)
 
 
-def trusted_counts(documents: DataFrame, good: DataFrame) -> np.ndarray:
-    """N-gram counts of all ``documents`` whose ``doc_id`` is in ``good``, read once.
+def trusted_texts(documents: DataFrame, good: DataFrame) -> DataFrame:
+    """The ``text`` of every row of the table ``documents`` whose ``doc_id`` is in ``good``.
 
-    The ids are saved first: Spark then knows their size and moves either them or the texts.
+    Only ids are joined. That gives one bit for each row of a file, 4 KB for 32,768 rows,
+    by which the texts are chosen where they are read; they are never shuffled.
+    ``documents`` must come straight from files.
     """
-    texts = documents.join(saved(good.distinct(), "trusted-ids"), "doc_id", "left_semi").select("text")
-    return bucket_counts(texts, ngram_buckets, 1 << BUCKET_BITS)
+    row = F.col("_metadata.row_index")
+    placed = (F.col("_metadata.file_path").alias("_file"), F.bitmap_bucket_number(row).alias("_block"), F.bitmap_bit_position(row).alias("_bit"))
+    marks = documents.select("doc_id", *placed).join(good, "doc_id", "left_semi").groupBy("_file", "_block").agg(
+        F.bitmap_construct_agg("_bit").alias("_marks")
+    )
+    byte = F.conv(F.hex(F.substring("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1
+    return documents.select("text", *placed).join(F.broadcast(marks), ["_file", "_block"]).where(marked).select("text")
 
 
 def document_quality(spark: SparkSession, tables: str, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -119,7 +127,7 @@ def document_quality(spark: SparkSession, tables: str, least_score: float = LEAS
     """
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     good = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
-    trusted = trusted_counts(documents, good)
+    trusted = bucket_counts(trusted_texts(documents, good), ngram_buckets, 1 << BUCKET_BITS)
     ratios = log_ratios(trusted, bucket_counts(documents.select("text"), ngram_buckets, 1 << BUCKET_BITS))
     likened = F.lit(not trusted.any()) | (F.col("score") >= least_score)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -228,6 +228,26 @@ def test_all_good_documents_are_trusted(spark, scratch):
     assert quality_rules.document_quality(spark, scratch).where("score = 0").count() == 60_000
 
 
+def test_trusted_texts_stay_where_they_are_read(spark, scratch, capsys):
+    # Made-up rows for the test, in files of several blocks, with repeated and missing ids.
+    rows = spark.range(0, 150_000, 1, 3).select(
+        F.when(F.col("id") % 1000 > 0, F.col("id") % 140_000).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rows.write.parquet(f"{scratch}/documents")
+    good = spark.range(0, 200_000, 7).withColumnRenamed("id", "doc_id").union(spark.sql("select null union all select 7L"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = quality_rules.trusted_texts(spark.read.parquet(f"{scratch}/documents"), good)
+        texts = Counter(r.text for r in found.collect())
+        capsys.readouterr()
+        found.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert texts == Counter(f"text {i}" for i in range(150_000) if i % 1000 and i % 140_000 % 7 == 0)
+    plan = capsys.readouterr().out
+    assert ") Exchange" in plan and not re.search(r"\) Exchange\nInput \[\d+\]: \[[^\]]*text#", plan)
+
+
 def test_classifiers_on_held_out_texts(spark):
     r = random.Random(5)
     rows = [(i, prose(i, 60) + (f" you {r.choice(['oaf', 'lout', 'knave'])}!" * 3 if i % 4 == 0 else ""), float(i % 4 == 0)) for i in range(800)]
