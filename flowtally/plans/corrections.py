@@ -1,9 +1,10 @@
 """Imports in which a corrected file replaces the earlier content of its window.
 
 Besides the running totals the store keeps every window's share of them. A
-correction takes the old share back: the totals of the flows in it are worked out
-anew from the shares that still count, since the last window a flow was seen in
-cannot be subtracted; all other flows are only added to.
+correction takes the old share back: the totals are summed anew from the shares that
+still count, since the last window a flow was seen in cannot be subtracted. A flow's
+rows of one run lie together in the shares, so they are summed before they are
+shuffled, and no flow has to be looked up.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.operators.ingest import ROLLUP_COLUMNS, TapImport
-from flowtally.operators.rollup import flow_totals, merge_state
+from flowtally.operators.ingest import TapImport
+from flowtally.operators.joins import broadcast_if_bounded
+from flowtally.operators.rollup import flow_totals
 from flowtally.operators.windows import window_file_manifest
 from flowtally.plans.deployment import FlowDeployment
 from flowtally.plans.imports import arrival_runs, new_state
-from flowtally.schema import DEFAULT_INCOMING, FLOW_KEY, STATE_COLUMNS
+from flowtally.schema import DEFAULT_INCOMING, STATE_COLUMNS
 from flowtally.session import fresh_folder
 from flowtally.sources.flowstore import Commit, FlowStore, History
 
@@ -48,23 +50,18 @@ def import_corrections(store: FlowStore, tap_files: DataFrame, tap_lines: DataFr
     replaced = ledger.select("file_token", F.col("file_id").alias("replaced_file_id"))
     added = run.ledger.join(run.counted.select("file_id", "arrived_at"), "file_id").join(replaced, "file_token", "left")
     taken_back = added.where(F.col("replaced_file_id").isNotNull()).select(F.col("replaced_file_id").alias("file_id"))
-    shares = run.rollup.join(run.counted.select("file_token", "file_id"), "file_token").select("file_id", *ROLLUP_COLUMNS)
     return store.commit({
-        "flows": new_state(store, run.rollup) if taken_back.isEmpty() else _restated(store, ledger, shares, taken_back),
-        "shares": History(shares),
+        "flows": new_state(store, run.rollup) if taken_back.isEmpty() else _restated(store, ledger, run.shares, taken_back),
+        "shares": History(run.shares),
         "ledger": ledger.join(added.select("file_token"), "file_token", "left_anti").unionByName(added),
     })
 
 
 def _restated(store: FlowStore, ledger: DataFrame, shares: DataFrame, taken_back: DataFrame) -> DataFrame:
     """The whole state with the shares of replaced deliveries taken back and new ones added."""
-    earlier = store.output_history("shares")
-    touched = earlier.join(taken_back, "file_id", "left_semi").select(*FLOW_KEY).distinct()
     still = ledger.select("file_id").join(taken_back, "file_id", "left_anti")
-    counting = earlier.join(still, "file_id", "left_semi").unionByName(shares)
-    anew = flow_totals(counting.join(touched, FLOW_KEY, "left_semi"))
-    others = merge_state(store.flows().join(touched, FLOW_KEY, "left_anti"), shares.join(touched, FLOW_KEY, "left_anti"))
-    return others.unionByName(anew.select(*STATE_COLUMNS))
+    earlier = store.output_history("shares").join(broadcast_if_bounded(still, ledger.count()), "file_id", "left_semi")
+    return flow_totals(earlier.unionByName(shares)).select(*STATE_COLUMNS)
 
 
 def corrected_windows(spark: SparkSession, folder: str, runs: int = 3, incoming: str = DEFAULT_INCOMING) -> DataFrame:

@@ -50,3 +50,17 @@ def test_ledger_names_what_was_replaced(spark, scratch):
     import_corrections(store, two.tap_files, two.tap_lines)
     assert {r.src: r.total_volume for r in store.flows().collect()} == {"10.0.0.2": 40, "10.0.0.4": 0}
     assert store.ledger().count() == 2
+
+
+def test_no_flow_is_looked_up_for_a_correction(spark, scratch, monkeypatch):
+    store = FlowStore(spark, os.path.join(scratch, "state"))
+    d = FlowDeployment(spark, deliveries().write(os.path.join(scratch, "tables")))
+    written, commit = [], store.commit
+    monkeypatch.setattr(store, "commit", lambda outputs: written.append(outputs) or commit(outputs))
+    for part in ("arrived_at < '2026-01-02'", "arrived_at >= '2026-01-02'"):
+        import_corrections(store, d.tap_files.where(part), d.tap_lines)
+    # Deliveries are few and may be joined; a join by flow, or of the shares by window, would shuffle every row kept.
+    for rows, column in ((written[1]["flows"], "src#"), (written[1]["shares"].rows, "file_token#")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        assert joins and not any(column in line for line in joins)
