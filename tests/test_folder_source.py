@@ -40,6 +40,16 @@ def test_folder_files_and_lines(spark, scratch):
     assert {r.file_token for r in run.ledger.collect()} == {"2026-01-01_00-00_00-15", "2026-01-01_00-15_00-30"}
 
 
+def test_line_ends_are_found_without_a_pattern(spark, scratch):
+    # Made-up text for the test: both kinds of line end, a lone carriage return and an empty last line.
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "TAP_2026-01-01_00-00_00-15.csv"), "wb") as f:
+        f.write(b"head\r\na\nb\r\r\n\r\n\n")
+    _, lines = read_delivery_folder(spark, scratch)
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(2, "a"), (3, "b\r"), (4, ""), (5, "")]
+    assert "regexp_replace(content" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_real_files_to_exported_csv(spark, scratch):
     folders = DeliveryFolders(spark, *walkthrough_files(scratch))
     out = os.path.join(scratch, "export")
